@@ -167,20 +167,24 @@ def revenue_by_product_name(spark: SparkSession, source_dir: str) -> DataFrame:
                           {"total_revenue": "sales_amount"})
 
 
-_BEST_FIRST = [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
-_WORST_FIRST = [F.col("total_revenue").asc_nulls_first(), F.col("product_name").asc_nulls_first()]
+def _best_first():
+    return [F.col("total_revenue").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
+
+
+def _worst_first():
+    return [F.col("total_revenue").asc_nulls_first(), F.col("product_name").asc_nulls_first()]
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_k(revenue_by_product_name(spark, source_dir), _BEST_FIRST, TOP_N)
+    return top_k(revenue_by_product_name(spark, source_dir), _best_first(), TOP_N)
 
 
 def ranked_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return numbered_top_k(revenue_by_product_name(spark, source_dir), _BEST_FIRST, TOP_N, "rank_products")
+    return numbered_top_k(revenue_by_product_name(spark, source_dir), _best_first(), TOP_N, "rank_products")
 
 
 def bottom_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_k(revenue_by_product_name(spark, source_dir), _WORST_FIRST, TOP_N)
+    return top_k(revenue_by_product_name(spark, source_dir), _worst_first(), TOP_N)
 
 
 # Reference SQL (DuckDB) over the star-schema CTEs.
