@@ -179,7 +179,7 @@ data AS (
   SELECT l.file_name, l.line_no, l.line, l.target_table, h.header, string_split(l.line, ',') AS fields
   FROM lines l JOIN headers h USING (file_name) WHERE l.line_no > 1
 )
-SELECT file_name, line_no, line, target_table,
+SELECT file_name, line_no, line, target_table, header, fields,
        CASE WHEN len(fields) != len(header) THEN 'field_count' ELSE (CASE target_table {reasons} END) END AS reason
 FROM data
 """
@@ -211,3 +211,22 @@ WAREHOUSE_REFRESH_SQL = star_sql(" UNION ALL ".join(
        "SELECT 'report', 'report_products', count(DISTINCT product_key) + max(CASE WHEN product_key IS NULL "
        "THEN 1 ELSE 0 END) FROM fact_sales WHERE order_date IS NOT NULL"]
 ))
+
+
+
+def accepted_rows_sql(table: str) -> str:
+    """DuckDB query: the accepted data lines of ``table``'s delivered files, typed as the raw table."""
+    casts = []
+    for f in RAW_TABLES[table].fields:
+        v = f"NULLIF(fields[list_position(header, '{f.name}')], '')"
+        t = f.dataType.simpleString()
+        if t == "string":
+            casts.append(f"{v} AS {f.name}")
+        elif t in ("bigint", "int"):
+            casts.append(f"CAST({v} AS {'BIGINT' if t == 'bigint' else 'INTEGER'}) AS {f.name}")
+        elif t == "date":
+            casts.append(f"CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) AS {f.name}")
+        else:
+            casts.append(f"try_strptime({v}, '%Y-%m-%d %H:%M:%S') AS {f.name}")
+    return (f"SELECT {', '.join(casts)} FROM ({_parsed_lines_sql()}) p "
+            f"WHERE target_table = '{table}' AND reason IS NULL")

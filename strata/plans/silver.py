@@ -27,6 +27,7 @@ from strata.operators.cleanse import (
 )
 from strata.operators.keys import keep_latest
 from strata.plans.settings import AS_OF, BIRTHDATE_FLOOR, LOAD_TS
+from strata.schemas import RAW_TABLES
 from strata.sources.tables import RawTables, read_raw
 
 # Code tables: trimmed, upper-cased code -> label. Anything else is 'n/a'.
@@ -38,13 +39,19 @@ ERP_GENDER = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
 COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
 
-def _stamp(load_ts: dt.datetime):
+def load_stamp(load_ts: dt.datetime):
     return F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date")
 
 
 def cleanse_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     """One current row per customer id, with trimmed names and decoded codes."""
-    cleansed = raw.filter(F.col("cst_id").isNotNull()).select(
+    cleansed = customer_columns(raw)
+    return latest_customer_rows(cleansed).select(*cleansed.columns, load_stamp(load_ts))
+
+
+def customer_columns(raw: DataFrame) -> DataFrame:
+    """Customer records with an id, names trimmed and codes decoded (no deduplication)."""
+    return raw.filter(F.col("cst_id").isNotNull()).select(
         F.col("cst_id").cast("bigint").alias("cst_id"),
         F.col("cst_key"),
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -53,7 +60,6 @@ def cleanse_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFra
         decode("cst_gndr", CRM_GENDER).alias("cst_gndr"),
         F.col("cst_create_date").cast("date").alias("cst_create_date"),
     )
-    return latest_customer_rows(cleansed).select(*cleansed.columns, _stamp(load_ts))
 
 
 def latest_customer_rows(cleansed: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
         decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
         F.date_sub(F.to_date(F.lead("prd_start_dt").over(next_start)), 1).alias("prd_end_dt"),
-        _stamp(load_ts),
+        load_stamp(load_ts),
     )
 
 
@@ -110,7 +116,7 @@ def cleanse_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
         repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         F.col("sls_quantity").cast("int").alias("sls_quantity"),
         derived_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
-        _stamp(load_ts),
+        load_stamp(load_ts),
     )
 
 
@@ -120,7 +126,7 @@ def cleanse_demographics(raw: DataFrame, as_of: dt.date = AS_OF, load_ts: dt.dat
         strip_prefix_ci("cid", "NAS").alias("cid"),
         null_outside("bdate", BIRTHDATE_FLOOR, as_of).alias("bdate"),
         decode("gen", ERP_GENDER).alias("gen"),
-        _stamp(load_ts),
+        load_stamp(load_ts),
     )
 
 
@@ -129,13 +135,13 @@ def cleanse_locations(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFra
     return raw.select(
         remove_all("cid", "-").alias("cid"),
         normalize_alias("cntry", COUNTRY_ALIASES).alias("cntry"),
-        _stamp(load_ts),
+        load_stamp(load_ts),
     )
 
 
 def copy_categories(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
     """The category extract as delivered."""
-    return raw.select("id", "cat", "subcat", "maintenance", _stamp(load_ts))
+    return raw.select("id", "cat", "subcat", "maintenance", load_stamp(load_ts))
 
 
 @dataclass(frozen=True)
@@ -192,7 +198,7 @@ def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the silver layer over the raw tables, as CTEs named
 # silver_<source table>. Used by the tests to cross-check the Spark transforms.
-SILVER_CTES_SQL = """
+SILVER_CTES_TEMPLATE = """
 silver_crm_cust_info AS (
   SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date,
          TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
@@ -208,7 +214,7 @@ silver_crm_cust_info AS (
                AS cst_marital_status,
              CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
              CAST(cst_create_date AS DATE) AS cst_create_date
-      FROM crm_cust_info WHERE cst_id IS NOT NULL
+      FROM {crm_cust_info} WHERE cst_id IS NOT NULL
     ) c
   ) r WHERE rn = 1
 ),
@@ -227,7 +233,7 @@ silver_crm_prd_info AS (
                     p.prd_cost ASC NULLS FIRST, p.prd_line ASC NULLS FIRST, p.prd_end_dt ASC NULLS FIRST
          ) AS DATE) - 1 AS prd_end_dt,
          TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_prd_info p
+  FROM {crm_prd_info} p
 ),
 silver_crm_sales_details AS (
   SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
@@ -246,7 +252,7 @@ silver_crm_sales_details AS (
               THEN CAST(sls_sales AS BIGINT) // NULLIF(CAST(sls_quantity AS BIGINT), 0)
               ELSE CAST(sls_price AS BIGINT) END AS sls_price,
          TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM crm_sales_details
+  FROM {crm_sales_details}
 ),
 silver_erp_cust_az12 AS (
   SELECT CASE WHEN lower(substring(cid, 1, 3)) = 'nas' THEN substring(cid, 4) ELSE cid END AS cid,
@@ -254,7 +260,7 @@ silver_erp_cust_az12 AS (
          CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'
               WHEN upper(trim(gen, ' ')) IN ('M', 'MALE') THEN 'Male' ELSE 'n/a' END AS gen,
          TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_cust_az12
+  FROM {erp_cust_az12}
 ),
 silver_erp_loc_a101 AS (
   SELECT replace(cid, '-', '') AS cid,
@@ -263,15 +269,26 @@ silver_erp_loc_a101 AS (
               WHEN cntry IS NULL OR trim(cntry, ' ') = '' THEN 'n/a'
               ELSE trim(cntry, ' ') END AS cntry,
          TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_loc_a101
+  FROM {erp_loc_a101}
 ),
 silver_erp_px_cat_g1v2 AS (
   SELECT id, cat, subcat, maintenance, TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
-  FROM erp_px_cat_g1v2
+  FROM {erp_px_cat_g1v2}
 )
 """
 
 
+
+
+def silver_ctes_sql(**sources: str) -> str:
+    """The silver CTEs reading each raw table from ``sources[name]`` (default: the table itself)."""
+    names = {t: sources.get(t, t) for t in RAW_TABLES}
+    return SILVER_CTES_TEMPLATE.format(**names)
+
+
+SILVER_CTES_SQL = silver_ctes_sql()
+
+
 def _silver_select(table: str) -> str:
     return f"WITH {SILVER_CTES_SQL} SELECT * FROM silver_{table}"
 

@@ -150,11 +150,15 @@ def parse_table_lines(lines: DataFrame, headers: DataFrame, table: str) -> Parse
     return ParsedLines(table, parsed)
 
 
-def parse_delivery(lines: DataFrame) -> dict[str, ParsedLines]:
-    """Parse every delivered file, after checking all headers; keyed by raw table."""
+def parse_delivery(lines: DataFrame, tables: list[str] | None = None) -> dict[str, ParsedLines]:
+    """Parse the delivered files of ``tables`` (default all), after checking their headers."""
+    wanted = list(tables or RAW_TABLES)
     headers = file_headers(lines)
+    if tables is not None:
+        lines = lines.filter(target_table(F.col("file_name")).isin(wanted))
+        headers = headers.filter(F.col("target_table").isin(wanted))
     check_headers(headers)
-    return {table: parse_table_lines(lines, headers, table) for table in RAW_TABLES}
+    return {table: parse_table_lines(lines, headers, table) for table in wanted}
 
 
 def rejected_delivery_lines(lines: DataFrame) -> DataFrame:
