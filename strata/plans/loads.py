@@ -214,9 +214,12 @@ WAREHOUSE_REFRESH_SQL = star_sql(" UNION ALL ".join(
 
 
 
-def accepted_rows_sql(table: str) -> str:
-    """DuckDB query: the accepted data lines of ``table``'s delivered files, typed as the raw table."""
-    casts = []
+def accepted_rows_sql(table: str, with_ids: bool = False) -> str:
+    """DuckDB query: the accepted data lines of ``table``'s delivered files, typed as the raw table.
+
+    ``with_ids`` adds each line's ``source_file`` and ``source_line`` first.
+    """
+    casts = ["file_name AS source_file", "line_no AS source_line"] if with_ids else []
     for f in RAW_TABLES[table].fields:
         v = f"NULLIF(fields[list_position(header, '{f.name}')], '')"
         t = f.dataType.simpleString()

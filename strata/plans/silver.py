@@ -100,13 +100,15 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
     )
 
 
-def cleanse_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
+def cleanse_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Order lines with parsed dates and repaired amounts; no row is dropped.
 
     Both repairs read the raw amounts, so a price derived from a bad amount uses
-    the delivered amount, not the repaired one.
+    the delivered amount, not the repaired one. ``carry`` columns pass through
+    first, unchanged (for example a line's source file and number).
     """
     return raw.select(
+        *carry,
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id").cast("bigint").alias("sls_cust_id"),
@@ -236,7 +238,7 @@ silver_crm_prd_info AS (
   FROM {crm_prd_info} p
 ),
 silver_crm_sales_details AS (
-  SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
+  SELECT {sales_carry}sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
          CASE WHEN sls_order_dt > 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8
               THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS sls_order_dt,
          CASE WHEN sls_ship_dt > 0 AND length(CAST(sls_ship_dt AS VARCHAR)) = 8
@@ -280,10 +282,14 @@ silver_erp_px_cat_g1v2 AS (
 
 
 
-def silver_ctes_sql(**sources: str) -> str:
-    """The silver CTEs reading each raw table from ``sources[name]`` (default: the table itself)."""
+def silver_ctes_sql(sales_carry: str = "", **sources: str) -> str:
+    """The silver CTEs reading each raw table from ``sources[name]`` (default: the table itself).
+
+    ``sales_carry`` is a column list (with a trailing comma) passed through ahead
+    of the cleansed sales columns.
+    """
     names = {t: sources.get(t, t) for t in RAW_TABLES}
-    return SILVER_CTES_TEMPLATE.format(**names)
+    return SILVER_CTES_TEMPLATE.format(sales_carry=sales_carry, **names)
 
 
 SILVER_CTES_SQL = silver_ctes_sql()
