@@ -86,8 +86,11 @@ def int_to_date(c: Column | str) -> Column:
     impossible calendar dates all give NULL.
     """
     c = as_col(c)
-    text = c.cast("string")
-    return F.when((c > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    eight_digits = c.between(10_000_000, 99_999_999)
+    year, month, day = _div(c, F.lit(10_000)), _div(c, F.lit(100)) % 100, c % 100
+    parts = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
+                                     F.lit(0), F.lit(0), F.lit(0))
+    return F.when(eight_digits, F.to_date(parts))
 
 
 def round_half_away_div(num: Column, den: Column) -> Column:
