@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.keys import lookup_join
 from strata.operators.quality import any_untrimmed, distinct_values, duplicate_keys, untrimmed, violations
-from strata.plans import silver as S
-from strata.plans.gold import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS, star_schema, star_sql
+from strata.plans.gold import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS, silver_snapshot, star_schema, star_sql
 from strata.plans.settings import AS_OF, BIRTHDATE_CHECK_FLOOR
 from strata.session import scratch_path
 from strata.sources.tables import read_raw
@@ -27,36 +26,36 @@ RAW_DATE_MAX = 20500101
 
 
 def dq_customer_pk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_keys(S.silver_customers(spark, source_dir), "cst_id")
+    return duplicate_keys(silver_snapshot(spark, source_dir).crm_cust_info, "cst_id")
 
 
 def dq_customer_key_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
-    return violations(S.silver_customers(spark, source_dir), untrimmed("cst_key"), ["cst_key"])
+    return violations(silver_snapshot(spark, source_dir).crm_cust_info, untrimmed("cst_key"), ["cst_key"])
 
 
 def dq_marital_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_values(S.silver_customers(spark, source_dir), "cst_marital_status")
+    return distinct_values(silver_snapshot(spark, source_dir).crm_cust_info, "cst_marital_status")
 
 
 def dq_product_pk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return duplicate_keys(S.silver_products(spark, source_dir), "prd_id")
+    return duplicate_keys(silver_snapshot(spark, source_dir).crm_prd_info, "prd_id")
 
 
 def dq_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
-    return violations(S.silver_products(spark, source_dir), untrimmed("prd_nm"), ["prd_nm"])
+    return violations(silver_snapshot(spark, source_dir).crm_prd_info, untrimmed("prd_nm"), ["prd_nm"])
 
 
 def dq_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     cost = F.col("prd_cost")
-    return violations(S.silver_products(spark, source_dir), (cost < 0) | cost.isNull(), ["prd_cost"])
+    return violations(silver_snapshot(spark, source_dir).crm_prd_info, (cost < 0) | cost.isNull(), ["prd_cost"])
 
 
 def dq_product_line_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_values(S.silver_products(spark, source_dir), "prd_line")
+    return distinct_values(silver_snapshot(spark, source_dir).crm_prd_info, "prd_line")
 
 
 def dq_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return violations(S.silver_products(spark, source_dir), F.col("prd_end_dt") < F.col("prd_start_dt"))
+    return violations(silver_snapshot(spark, source_dir).crm_prd_info, F.col("prd_end_dt") < F.col("prd_start_dt"))
 
 
 def dq_raw_due_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,37 +67,37 @@ def dq_raw_due_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     order = F.col("sls_order_dt")
-    return violations(S.silver_sales(spark, source_dir),
+    return violations(silver_snapshot(spark, source_dir).crm_sales_details,
                       (order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")))
 
 
 def dq_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = (s != q.cast("bigint") * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
-    triples = violations(S.silver_sales(spark, source_dir), bad, ["sls_sales", "sls_quantity", "sls_price"])
+    triples = violations(silver_snapshot(spark, source_dir).crm_sales_details, bad, ["sls_sales", "sls_quantity", "sls_price"])
     return triples.distinct().orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first())
 
 
 def dq_birthdate_range(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     b = F.col("bdate")
-    demo = S.silver_demographics(spark, source_dir)
+    demo = silver_snapshot(spark, source_dir).erp_cust_az12
     return violations(demo, (b < F.lit(BIRTHDATE_CHECK_FLOOR)) | (b > F.lit(as_of)), ["bdate"]).distinct()
 
 
 def dq_gender_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_values(S.silver_demographics(spark, source_dir), "gen")
+    return distinct_values(silver_snapshot(spark, source_dir).erp_cust_az12, "gen")
 
 
 def dq_country_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_values(S.silver_locations(spark, source_dir), "cntry").orderBy(F.col("cntry").asc_nulls_first())
+    return distinct_values(silver_snapshot(spark, source_dir).erp_loc_a101, "cntry").orderBy(F.col("cntry").asc_nulls_first())
 
 
 def dq_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
-    return any_untrimmed(S.silver_categories(spark, source_dir), ["cat", "subcat", "maintenance"])
+    return any_untrimmed(silver_snapshot(spark, source_dir).erp_px_cat_g1v2, ["cat", "subcat", "maintenance"])
 
 
 def dq_maintenance_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return distinct_values(S.silver_categories(spark, source_dir), "maintenance")
+    return distinct_values(silver_snapshot(spark, source_dir).erp_px_cat_g1v2, "maintenance")
 
 
 def dq_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
