@@ -21,11 +21,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Read Parquet files arriving under ``path`` as a stream, oldest files first.
 
-    ``path`` is a landing folder (or a single file, read as a one-file landing
-    folder). ``files_per_batch`` bounds each micro-batch.
+    ``path`` is a landing folder, whose deliveries may sit in subfolders (or a
+    single file, read as a one-file landing folder). ``files_per_batch`` bounds
+    each micro-batch.
     """
     source = path if is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)

@@ -61,13 +61,16 @@ def start_sales_ingest(lines: DataFrame, out_dir: str, checkpoint: str, availabl
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         headers_path = f"{out_dir}/headers"
-        known = spark.read.parquet(headers_path) if path_exists(spark, headers_path) else None
+        known = None
+        if path_exists(spark, headers_path):
+            # Only earlier batches: a replayed batch rewrites its own folder.
+            known = spark.read.parquet(headers_path).filter(F.col("batch_id") < batch_id)
         rows, rejects, new_headers = cleanse_sales_batch(batch, known)
+        rows.write.mode("overwrite").parquet(f"{out_dir}/sales/batch_id={batch_id}")
+        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
         new_headers.select("file_name", "target_table", "header").write.mode("overwrite").parquet(
             f"{headers_path}/batch_id={batch_id}"
         )
-        rows.write.mode("overwrite").parquet(f"{out_dir}/sales/batch_id={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
