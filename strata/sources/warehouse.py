@@ -59,6 +59,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit records of each run, as read from the log once and extended by our own publishes.
+        self._runs: dict[str, dict[tuple[str, str], TableWrite]] = {}
 
     @staticmethod
     def new_run_id() -> str:
@@ -76,6 +78,8 @@ class Warehouse:
 
         The result has one row per table, so collecting it is bounded.
         """
+        if run_id is not None and run_id in self._runs:
+            return dict(self._runs[run_id])
         log = self.commits().filter(F.col("status") == "ok")
         if run_id is not None:
             log = log.filter(F.col("run_id") == run_id)
@@ -90,6 +94,8 @@ class Warehouse:
                 r["layer"], r["table_name"], c["run_id"], c["path"], c["row_count"], c["status"], c["error"],
                 c["seconds"],
             )
+        if run_id is not None:
+            self._runs[run_id] = dict(out)
         return out
 
     def publish(self, writes: list[TableWrite]) -> None:
@@ -98,6 +104,9 @@ class Warehouse:
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
+        for w in writes:
+            if w.status == "ok" and w.run_id in self._runs:
+                self._runs[w.run_id][(w.layer, w.table_name)] = w
 
     # -- tables -----------------------------------------------------------
     def version_path(self, layer: str, table_name: str, run_id: str) -> str:
