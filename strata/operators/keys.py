@@ -7,8 +7,8 @@ These are the operators whose naive Spark form does not scale:
   offset table whose size is bounded by the partition count.
 * A left join on a key that is often NULL, or dominated by one value, sends the
   hot key to one reducer. :func:`lookup_join` broadcasts the dimension only when a
-  row count proves it small; otherwise it splits the NULL keys off before the
-  shuffle and leaves hot non-NULL keys to adaptive skew-join splitting.
+  row count proves it small; otherwise it spreads the NULL keys over all reducers
+  and leaves hot non-NULL keys to adaptive skew-join splitting.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from strata.session import shuffle_partitions
 # projection of this many rows is a few tens of megabytes per executor.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Number of distinct stand-in keys NULL join keys are spread over in a shuffle join.
+NULL_KEY_SPREAD = 1 << 16
+
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per ``keys`` under ``order``.
@@ -92,19 +95,23 @@ def lookup_join(
     """Left-join ``right`` onto ``left`` by one equality key; every match yields a row.
 
     ``right_key`` is dropped from the output. Unmatched left rows keep NULLs.
+
+    When ``right`` is too large to broadcast, both sides shuffle on the key.
+    NULL keys never match, but would all hash to one reducer; they get a
+    stand-in key spread by a hash of the row, plus a flag that keeps them from
+    matching anything, so the NULL group is spread over every reducer in the
+    same single scan. Hot non-NULL keys are split by adaptive skew-join handling.
     """
-    cols_right = [c for c in right.columns if c != right_key]
     hinted, small = bounded_broadcast(right, max_broadcast_rows)
     if small:
         return left.join(hinted, left[left_key] == hinted[right_key], "left").drop(hinted[right_key])
-    # NULL keys never match; keep them out of the shuffle so they cannot pile up
-    # on one reducer.
-    unmatched = left.filter(F.col(left_key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in cols_right]
-    )
-    matched = (
-        left.filter(F.col(left_key).isNotNull())
-        .join(right, left[left_key] == right[right_key], "left")
-        .drop(right[right_key])
+    key_type = left.schema[left_key].dataType
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)
+    salted = left.select(
+        "*",
+        F.col(left_key).isNull().alias("_lk_missing"),
+        F.coalesce(F.col(left_key), spread).alias("_lk"),
     )
-    return matched.unionByName(unmatched)
+    keyed = right.select("*", F.lit(False).alias("_rk_missing"))
+    cond = (salted["_lk_missing"] == keyed["_rk_missing"]) & (salted["_lk"] == keyed[right_key])
+    return salted.join(keyed, cond, "left").drop("_lk_missing", "_lk", "_rk_missing", right_key)

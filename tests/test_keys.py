@@ -50,3 +50,13 @@ def test_lookup_join_broadcast_and_shuffle_paths_agree(spark):
 
 def _row_key(r):
     return (r[0] is None, r[0] or 0, r[1], r[2] or "")
+
+
+def test_shuffle_lookup_spreads_null_keys_and_keeps_them_unmatched(spark):
+    fact = spark.createDataFrame([("a", 1), (None, 2), (None, 3), ("zz", 4)], "k string, v int")
+    dim = spark.createDataFrame([("a", 5)], "dk string, x int")
+    out = lookup_join(fact, dim, "k", "dk", max_broadcast_rows=0)
+    assert sorted((r.v, r.k, r.x) for r in out.collect()) == [(1, "a", 5), (2, None, None), (3, None, None),
+                                                               (4, "zz", None)]
+    initial = out._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in initial and "xxhash64" in initial
