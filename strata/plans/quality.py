@@ -128,6 +128,18 @@ def dq_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.select(*SALES_COLUMNS, *CUSTOMER_COLUMNS[1:], *PRODUCT_COLUMNS[1:])
 
 
+def dq_repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order lines delivered more than once (every column equal, NULLs equal), with their copies.
+
+    Repeats survive cleansing and double the line's amount in every sum; this
+    lists them for review. Partial aggregation counts copies map-side, so a
+    heavily repeated line does not load one reducer.
+    """
+    raw = read_raw(spark, source_dir, "crm_sales_details")
+    counts = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return counts.filter(F.col("copies") > 1)
+
+
 @dataclass(frozen=True)
 class Check:
     name: str
@@ -231,6 +243,9 @@ DQ_PRODUCT_NUMBER_UNIQUE_SQL = star_sql(
     "SELECT product_number, count(*) AS duplicate_count FROM dim_products GROUP BY product_number "
     "HAVING count(*) > 1"
 )
+DQ_REPEATED_SALES_LINES_SQL = (
+    "SELECT *, count(*) AS copies FROM crm_sales_details GROUP BY ALL HAVING count(*) > 1"
+)
 DQ_FACT_ORPHANS_SQL = star_sql("""
 SELECT f.*, c.customer_id, c.customer_number, c.first_name, c.last_name, c.country, c.marital_status, c.gender,
        c.birthdate, c.create_date, p.product_id, p.product_number, p.product_name, p.category_id, p.category,
