@@ -81,19 +81,30 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def check_headers(headers: DataFrame) -> None:
     """Raise :class:`HeaderMismatch` for any file whose header is not its table's columns.
 
-    Collects only the offending files (bounded by the number of files).
+    One job; collects only the offending file names (at most 20).
     """
-    bad_files = []
+    matches = None
     for table, schema in RAW_TABLES.items():
         expected = F.array_sort(F.array(*[F.lit(c) for c in schema.fieldNames()]))
-        bad = headers.filter(
-            (F.col("target_table") == table) & ~(F.array_sort(F.col("header")) == expected)
+        cond = (F.col("target_table") == table) & (F.array_sort(F.col("header")) == expected)
+        matches = cond if matches is None else matches | cond
+    bad = headers.filter(~F.coalesce(matches, F.lit(False))).select("file_name").limit(20).collect()
+    if bad:
+        raise HeaderMismatch(
+            f"header does not match the table, or no table for: {sorted(r.file_name for r in bad)}"
         )
-        bad_files += [r.file_name for r in bad.select("file_name").limit(20).collect()]
-    unknown = headers.filter(F.col("target_table").isNull()).select("file_name").limit(20).collect()
-    bad_files += [r.file_name for r in unknown]
-    if bad_files:
-        raise HeaderMismatch(f"header does not match the table, or no table for: {sorted(bad_files)}")
+
+
+def collect_headers(headers: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> tuple[DataFrame, bool]:
+    """Bring the per-file header table to the driver once when it has at most ``max_files`` rows.
+
+    Returns ``(headers, small)``; a small table comes back as a local frame that
+    every parse can broadcast without another scan or count.
+    """
+    rows = headers.limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        return headers, False
+    return headers.sparkSession.createDataFrame(rows, headers.schema), True
 
 
 @dataclass(frozen=True)
@@ -118,17 +129,24 @@ class ParsedLines:
         return self.accepted.select(*RAW_TABLES[self.table].fieldNames())
 
 
-def parse_table_lines(lines: DataFrame, headers: DataFrame, table: str) -> ParsedLines:
+def parse_table_lines(
+    lines: DataFrame, headers: DataFrame, table: str, headers_small: bool | None = None
+) -> ParsedLines:
     """Parse the data lines of every file that loads into ``table``.
 
     ``headers`` comes from :func:`file_headers` (and should have passed
     :func:`check_headers`). Each field binds to the header name at its position.
+    ``headers_small`` says whether the header table may be broadcast; when not
+    known, its size is checked first.
     """
     schema: StructType = RAW_TABLES[table]
     file_headers_ = headers.filter(F.col("target_table") == table).select(
         F.col("file_name").alias("_hdr_file"), "header"
     )
-    hinted, _ = bounded_broadcast(file_headers_, MAX_BROADCAST_FILES)
+    if headers_small is None:
+        hinted, _ = bounded_broadcast(file_headers_, MAX_BROADCAST_FILES)
+    else:
+        hinted = F.broadcast(file_headers_) if headers_small else file_headers_
     data = lines.filter((F.col("line_no") > 1) & (target_table(F.col("file_name")) == table))
     joined = data.join(hinted, data["file_name"] == hinted["_hdr_file"], "inner").select(
         "file_name", "line_no", "line", "header", F.split(F.col("line"), ",", -1).alias("fields")
@@ -157,8 +175,9 @@ def parse_delivery(lines: DataFrame, tables: list[str] | None = None) -> dict[st
     if tables is not None:
         lines = lines.filter(target_table(F.col("file_name")).isin(wanted))
         headers = headers.filter(F.col("target_table").isin(wanted))
+    headers, small = collect_headers(headers)
     check_headers(headers)
-    return {table: parse_table_lines(lines, headers, table) for table in wanted}
+    return {table: parse_table_lines(lines, headers, table, small) for table in wanted}
 
 
 def rejected_delivery_lines(lines: DataFrame) -> DataFrame:

@@ -63,7 +63,10 @@ def start_monthly_trend(fact: DataFrame, out_dir: str, checkpoint: str, availabl
     spark = fact.sparkSession
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").partitionBy("order_month").parquet(f"{out_dir}/groups/batch_id={batch_id}")
+        # One file per touched month and batch, partitioned so later batches read only their months.
+        changed.repartition("order_month").write.mode("overwrite").partitionBy("order_month").parquet(
+            f"{out_dir}/groups/batch_id={batch_id}"
+        )
         months, _ = bounded_broadcast(changed.select("order_month").distinct())
         history = spark.read.parquet(f"{out_dir}/groups")
         touched = history.join(months, "order_month", "left_semi")
