@@ -114,4 +114,4 @@ def lookup_join(
     )
     keyed = right.select("*", F.lit(False).alias("_rk_missing"))
     cond = (salted["_lk_missing"] == keyed["_rk_missing"]) & (salted["_lk"] == keyed[right_key])
-    return salted.join(keyed, cond, "left").drop("_lk_missing", "_lk", "_rk_missing", right_key)
+    return salted.join(keyed, cond, "left").drop(keyed[right_key]).drop("_lk_missing", "_lk", "_rk_missing")

@@ -19,6 +19,7 @@ from strata.plans.silver import SilverTables
 from strata.schemas import FILE_PREFIX_TABLES, RAW_TABLES
 from strata.session import scratch_path
 from strata.sources.delimited import delivery_report, parse_delivery, rejected_delivery_lines
+from strata.sources.delivery_files import read_delivery_files
 from strata.sources.tables import RawTables, read_source_lines
 from strata.sources.warehouse import TableWrite, Warehouse, summary
 
@@ -41,6 +42,11 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFr
     return delivery_report(lines, parsed)
 
 
+def load_delivery_folder(warehouse: Warehouse, root: str, run_id: str) -> DataFrame:
+    """Load the delivered extract files under ``root`` (``crm/...``, ``erp/...``) into bronze."""
+    return load_delivery(warehouse, read_delivery_files(warehouse.spark, root), run_id)
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
