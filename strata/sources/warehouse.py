@@ -98,6 +98,13 @@ class Warehouse:
             self._runs[run_id] = dict(out)
         return out
 
+    def audit(self) -> DataFrame:
+        """Every recorded table write: layer, table, run, rows, status, error and seconds."""
+        return self.commits().select(
+            "layer", "table_name", "run_id", F.col("row_count").alias("rows"), "status", "error", "seconds",
+            "committed_at",
+        )
+
     def publish(self, writes: list[TableWrite]) -> None:
         """Append the commit records of ``writes`` as one file (one task), so they appear together."""
         rows = [w.record() for w in writes]

@@ -20,8 +20,9 @@ def test_failed_table_is_recorded_raised_and_never_published(spark, scratch):
     with pytest.raises(RuntimeError):
         wh.run_step("silver", {"a": lambda: spark.range(5), "b": broken}, "r2")
     assert wh.read("silver", "a").count() == 5
-    failed = wh.commits().filter(F.col("status") == "failed").collect()
+    failed = wh.audit().filter(F.col("status") == "failed").collect()
     assert [(r.table_name, r.run_id) for r in failed] == [("b", "r2")]
+    assert "source unavailable" in failed[0].error and failed[0].rows is None
     with pytest.raises(KeyError):
         wh.read("silver", "b")
 
