@@ -7,7 +7,7 @@ output of the same step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from strata.functions import as_col, idiv, trim_spaces
@@ -68,3 +68,24 @@ def derived_price(sales: Column | str, qty: Column | str, price: Column | str) -
     """Unit price: raw ``sales / qty`` (truncated) when the delivered price is missing or non-positive."""
     p = as_col(price).cast("bigint")
     return F.when(p.isNull() | (p <= 0), idiv(sales, qty)).otherwise(p)
+
+
+def validity_end(start: str, partition_by: list[str], tiebreak: list[str]) -> Column:
+    """End of a version's validity: the day before the next version's start, NULL for the last.
+
+    Versions are ordered by ``start`` then ``tiebreak`` within ``partition_by``;
+    the window holds only one key's versions.
+    """
+    order = [F.col(c).asc_nulls_first() for c in [start, *tiebreak]]
+    nxt = F.lead(start).over(Window.partitionBy(*partition_by).orderBy(*order))
+    return F.date_sub(F.to_date(nxt), 1)
+
+
+def source_precedence(primary: Column | str, fallback: Column | str, unknown: str = "n/a") -> Column:
+    """``primary`` unless it is the unknown marker (or NULL), else ``fallback``, else the marker."""
+    return F.coalesce(F.nullif(as_col(primary), F.lit(unknown)), as_col(fallback), F.lit(unknown))
+
+
+def current_rows(df, end: str):
+    """Versions that are still open (no end date)."""
+    return df.filter(F.col(end).isNull())

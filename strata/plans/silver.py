@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import decode, int_to_date, trim_spaces
@@ -24,6 +24,7 @@ from strata.operators.cleanse import (
     split_prefix,
     split_rest,
     strip_prefix_ci,
+    validity_end,
 )
 from strata.operators.keys import keep_latest
 from strata.plans.settings import AS_OF, BIRTHDATE_FLOOR, LOAD_TS
@@ -83,10 +84,7 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
     the delivered end date is ignored. Versions sharing a start date are ordered
     by id and then their other columns.
     """
-    next_start = Window.partitionBy("prd_key").orderBy(
-        *[F.col(c).asc_nulls_first() for c in
-          ("prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    )
+    ends = validity_end("prd_start_dt", ["prd_key"], ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"])
     return raw.select(
         F.col("prd_id").cast("bigint").alias("prd_id"),
         split_prefix("prd_key", 5).alias("cat_id"),
@@ -95,7 +93,7 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
         fill_null("prd_cost", 0).cast("int").alias("prd_cost"),
         decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
-        F.date_sub(F.to_date(F.lead("prd_start_dt").over(next_start)), 1).alias("prd_end_dt"),
+        ends.alias("prd_end_dt"),
         load_stamp(load_ts),
     )
 
