@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans.gold import Star, build_dim_customers, build_dim_products, build_fact_sales, star_sql
 from strata.plans.reports import customer_report, product_report
@@ -18,7 +19,15 @@ from strata.plans.settings import AS_OF, LOAD_TS
 from strata.plans.silver import SilverTables
 from strata.schemas import FILE_PREFIX_TABLES, RAW_TABLES
 from strata.session import scratch_path
-from strata.sources.delimited import delivery_report, parse_delivery, rejected_delivery_lines
+from strata.sources.delimited import (
+    check_headers,
+    collect_headers,
+    file_headers,
+    parse_all_lines,
+    rejected_delivery_lines,
+    report_of_parsed,
+    staged_column,
+)
 from strata.sources.delivery_files import read_delivery_files
 from strata.sources.tables import RawTables, read_source_lines
 from strata.sources.warehouse import TableWrite, Warehouse, summary
@@ -31,15 +40,28 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFr
     """Load one delivery's text lines into the six bronze tables and quarantine rejects.
 
     Raises :class:`~strata.sources.delimited.HeaderMismatch` before writing
-    anything if a file's header does not match its table. The bronze tables are
-    replaced together (one commit), with the quarantine of rejected lines.
-    Returns the per-file report.
+    anything if a file's header does not match its table. Every line is parsed
+    in one pass and staged once, partitioned by target table; the bronze tables,
+    the quarantine and the per-file report then read only their partitions. The
+    bronze tables are replaced together (one commit) with the quarantine.
     """
-    parsed = parse_delivery(lines)
-    builders = {table: (lambda p=p: p.rows()) for table, p in parsed.items()}
-    builders["rejected_lines"] = lambda: _union([p.rejected for p in parsed.values()])
+    spark = warehouse.spark
+    headers, small = collect_headers(file_headers(lines))
+    check_headers(headers)
+    staging = f"{warehouse.root}/staging/run={run_id}"
+    parse_all_lines(lines, headers, small).write.mode("overwrite").partitionBy("target_table").parquet(staging)
+    staged = spark.read.parquet(staging)
+
+    def bronze(table: str) -> DataFrame:
+        rows = staged.filter((F.col("target_table") == table) & F.col("reason").isNull())
+        return rows.select(*[F.col(staged_column(table, c)).alias(c) for c in RAW_TABLES[table].fieldNames()])
+
+    builders = {table: (lambda t=table: bronze(t)) for table in RAW_TABLES}
+    builders["rejected_lines"] = lambda: staged.filter(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason"
+    )
     warehouse.run_step("bronze", builders, run_id, together=True)
-    return delivery_report(lines, parsed)
+    return report_of_parsed(headers, staged)
 
 
 def load_delivery_folder(warehouse: Warehouse, root: str, run_id: str) -> DataFrame:

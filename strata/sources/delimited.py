@@ -129,45 +129,84 @@ class ParsedLines:
         return self.accepted.select(*RAW_TABLES[self.table].fieldNames())
 
 
-def parse_table_lines(
-    lines: DataFrame, headers: DataFrame, table: str, headers_small: bool | None = None
-) -> ParsedLines:
-    """Parse the data lines of every file that loads into ``table``.
+def _table_rules(table: str) -> tuple[list[tuple[str, Column]], Column]:
+    """Typed value expressions and the reject reason for a line of ``table``.
 
-    ``headers`` comes from :func:`file_headers` (and should have passed
-    :func:`check_headers`). Each field binds to the header name at its position.
-    ``headers_small`` says whether the header table may be broadcast; when not
-    known, its size is checked first.
+    Expressions read the line's ``fields`` and its file's ``header`` arrays.
     """
     schema: StructType = RAW_TABLES[table]
-    file_headers_ = headers.filter(F.col("target_table") == table).select(
-        F.col("file_name").alias("_hdr_file"), "header"
-    )
-    if headers_small is None:
-        hinted, _ = bounded_broadcast(file_headers_, MAX_BROADCAST_FILES)
-    else:
-        hinted = F.broadcast(file_headers_) if headers_small else file_headers_
-    data = lines.filter((F.col("line_no") > 1) & (target_table(F.col("file_name")) == table))
-    joined = data.join(hinted, data["file_name"] == hinted["_hdr_file"], "inner").select(
-        "file_name", "line_no", "line", "header", F.split(F.col("line"), ",", -1).alias("fields")
-    )
     count_ok = F.size("fields") == F.size("header")
     values, failures = [], []
     for f in schema.fields:
         pos = F.array_position(F.col("header"), F.lit(f.name))
         text = F.nullif(F.element_at(F.col("fields"), pos.cast("int")), F.lit(""))
         value, ok = typed_value(text, f.dataType)
-        values.append(F.when(count_ok, value).cast(f.dataType).alias(f.name))
+        values.append((f.name, F.when(count_ok, value).cast(f.dataType)))
         failures.append(F.when(~ok, F.struct(pos.alias("pos"), F.lit(f.name).alias("col"))))
     first_bad = F.array_min(F.array_compact(F.array(*failures)))
     reason = (
         F.when(~count_ok, F.lit("field_count"))
         .when(first_bad.isNotNull(), F.concat(F.lit("bad_value:"), first_bad["col"]))
     )
-    parsed = joined.select("file_name", "line_no", "line", reason.alias("reason"), *values)
+    return values, reason
+
+
+def _with_headers(lines: DataFrame, headers: DataFrame, headers_small: bool | None) -> DataFrame:
+    """Data lines (header line excluded) joined to their file's header, split into fields."""
+    file_headers_ = headers.select(F.col("file_name").alias("_hdr_file"), "header")
+    if headers_small is None:
+        hinted, _ = bounded_broadcast(file_headers_, MAX_BROADCAST_FILES)
+    else:
+        hinted = F.broadcast(file_headers_) if headers_small else file_headers_
+    data = lines.filter(F.col("line_no") > 1)
+    return data.join(hinted, data["file_name"] == hinted["_hdr_file"], "inner").select(
+        "file_name", "line_no", "line", "header", F.split(F.col("line"), ",", -1).alias("fields")
+    )
+
+
+def parse_table_lines(
+    lines: DataFrame, headers: DataFrame, table: str, headers_small: bool | None = None
+) -> ParsedLines:
+    """Parse the data lines of every file that loads into ``table``.
+
+    ``headers`` comes from :func:`file_headers` (and should have passed
+    :func:`check_headers`). Each field binds to the header name at its position.
+    ``headers_small`` says whether the header table may be broadcast; when not
+    known, its size is checked first.
+    """
+    mine = lines.filter(target_table(F.col("file_name")) == table)
+    joined = _with_headers(mine, headers.filter(F.col("target_table") == table), headers_small)
+    values, reason = _table_rules(table)
+    parsed = joined.select("file_name", "line_no", "line", reason.alias("reason"),
+                           *[expr.alias(name) for name, expr in values])
     return ParsedLines(table, parsed)
 
 
+def staged_column(table: str, column: str) -> str:
+    """Name of ``table.column`` in the one-pass parse of a whole delivery."""
+    return f"{table}__{column}"
+
+
+def parse_all_lines(lines: DataFrame, headers: DataFrame, headers_small: bool | None = None) -> DataFrame:
+    """Parse every data line of a delivery in one pass over the lines.
+
+    One row per data line: ``target_table, file_name, line_no, line, reason``
+    and, for each raw table, its typed columns (named by :func:`staged_column`),
+    filled only on that table's lines.
+    """
+    joined = _with_headers(lines, headers, headers_small).withColumn(
+        "target_table", target_table(F.col("file_name"))
+    )
+    reason = None
+    typed = []
+    for table in RAW_TABLES:
+        values, table_reason = _table_rules(table)
+        mine = F.col("target_table") == table
+        reason = F.when(mine, table_reason) if reason is None else reason.when(mine, table_reason)
+        typed += [F.when(mine, expr).alias(staged_column(table, name)) for name, expr in values]
+    return joined.select("target_table", "file_name", "line_no", "line", reason.alias("reason"), *typed)
+
+
 def parse_delivery(lines: DataFrame, tables: list[str] | None = None) -> dict[str, ParsedLines]:
     """Parse the delivered files of ``tables`` (default all), after checking their headers."""
     wanted = list(tables or RAW_TABLES)
@@ -181,26 +220,32 @@ def parse_delivery(lines: DataFrame, tables: list[str] | None = None) -> dict[st
 
 
 def rejected_delivery_lines(lines: DataFrame) -> DataFrame:
-    """Every rejected data line of a delivery: ``file_name, line_no, line, reason``."""
-    out = None
-    for parsed in parse_delivery(lines).values():
-        out = parsed.rejected if out is None else out.unionByName(parsed.rejected)
-    return out
-
-
-def delivery_report(lines: DataFrame, parsed: dict[str, ParsedLines]) -> DataFrame:
-    """Per delivered file: lines read (header excluded), rows loaded and rows rejected."""
-    outcomes = None
-    for p in parsed.values():
-        o = p.parsed.select("file_name", F.col("reason").isNull().alias("loaded"))
-        outcomes = o if outcomes is None else outcomes.unionByName(o)
-    per_file = outcomes.groupBy("file_name").agg(
+    """Every rejected data line of a delivery: ``file_name, line_no, line, reason`` (one pass)."""
+    headers, small = collect_headers(file_headers(lines))
+    check_headers(headers)
+    parsed = parse_all_lines(lines, headers, small)
+    return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def report_of_parsed(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per delivered file: lines read (header excluded), rows loaded and rows rejected.
+
+    ``parsed`` is the one-pass parse (or its staged copy); files with no data
+    lines still report zeros.
+    """
+    per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines_read"),
-        F.count(F.when(F.col("loaded"), 1)).alias("rows_loaded"),
-        F.count(F.when(~F.col("loaded"), 1)).alias("rows_rejected"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"),
     )
-    files = file_headers(lines).select("file_name", "target_table")
-    return files.join(per_file, "file_name", "left").select(
-        "file_name", "target_table",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("lines_read", "rows_loaded", "rows_rejected")],
+    counts = ("lines_read", "rows_loaded", "rows_rejected")
+    return headers.select("file_name", "target_table").join(per_file, "file_name", "left").select(
+        "file_name", "target_table", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
+
+
+def delivery_report(lines: DataFrame) -> DataFrame:
+    """Per-file report of a delivery, parsed in one pass."""
+    headers, small = collect_headers(file_headers(lines))
+    check_headers(headers)
+    return report_of_parsed(headers, parse_all_lines(lines, headers, small))

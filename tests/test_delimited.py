@@ -76,6 +76,23 @@ def test_report_counts_lines_per_file(spark):
         "erp/px_cat_g1v2_0001.csv": ["id,cat,subcat,maintenance"],
     })
     report = {r.file_name: (r.target_table, r.lines_read, r.rows_loaded, r.rows_rejected)
-              for r in delivery_report(lines, parse_delivery(lines)).collect()}
+              for r in delivery_report(lines).collect()}
     assert report == {"erp/loc_a101_0001.csv": ("erp_loc_a101", 3, 2, 1),
                       "erp/px_cat_g1v2_0001.csv": ("erp_px_cat_g1v2", 0, 0, 0)}
+
+
+def test_one_pass_load_equals_per_table_parse(spark, data_dir, scratch):
+    from strata.plans.loads import load_delivery
+    from strata.sources.tables import read_source_lines
+    from strata.sources.warehouse import Warehouse
+
+    lines = read_source_lines(spark, f"{data_dir}/odd")
+    wh = Warehouse(spark, scratch)
+    report = {r.file_name: r.rows_loaded for r in load_delivery(wh, lines, "r1").collect()}
+    per_table = parse_delivery(lines)
+    for table, parsed in per_table.items():
+        stored = wh.read("bronze", table)
+        assert stored.exceptAll(parsed.rows()).count() == 0 and parsed.rows().exceptAll(stored).count() == 0
+    assert sum(report.values()) == sum(p.rows().count() for p in per_table.values())
+    quarantine = wh.read("bronze", "rejected_lines")
+    assert quarantine.exceptAll(rejected_delivery_lines(lines)).count() == 0
