@@ -1,17 +1,16 @@
 """Maintain the monthly sales trend while raw order lines arrive as a stream.
 
 Lines are cleansed like the silver sales table and keyed against the static
-dimensions like the fact (stream-static joins). The exact distinct-customer
-count per month needs every (month, customer) pair ever seen, so the stream
-keeps one aggregation group per pair in Spark's state store (distributed by key,
-persisted in the checkpoint) with its running sales and quantity. There is no
-watermark: a late line updates its month however old it is.
-
-Each micro-batch receives the groups it changed (update mode) and writes them
-to ``<out>/groups/batch_id=<n>/order_month=<m>``; it then recomputes the months
-it touched from the newest row of each of their groups and writes those months
-to ``<out>/trend/batch_id=<n>``. Both writes overwrite their own batch folder,
-so a replayed batch is harmless; the final trend is the newest row per month.
+dimensions like the fact (stream-static joins). Sales and quantity are additive,
+so each micro-batch appends its own monthly sums. The distinct-customer count is
+not: a second query keeps every (month, customer) pair it has seen in Spark's
+state store (``dropDuplicates`` with no watermark, so a late line counts however
+old its month) and appends, per batch, how many pairs were new in each month.
+
+The current trend of a month is the sum of its appended rows. Per-batch work is
+proportional to the batch; nothing re-reads history. Each batch overwrites its
+own output folder (``batch_id=<n>``), so a batch replayed after a crash is
+harmless, and the checkpoints make a restart resume without double counting.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators.keys import bounded_broadcast
 from strata.plans.analytics import MONTHLY_TREND_SQL
 from strata.plans.gold import Star, build_fact_sales, star_schema
 from strata.plans.silver import cleanse_sales
@@ -29,72 +27,69 @@ from strata.session import scratch_path
 from strata.sources.tables import table_path
 from strata.streaming import stream_parquet
 
-TREND_COLUMNS = ["order_year", "order_month", "total_sales", "total_customers", "total_quantity"]
-
-
 def keyed_lines(raw_lines: DataFrame, star: Star) -> DataFrame:
     """Cleansed, keyed order lines (fact rows) of a stream of raw order lines."""
     return build_fact_sales(cleanse_sales(raw_lines), star.products, star.customers)
 
 
-def month_customer_groups(fact: DataFrame) -> DataFrame:
-    """Running sales and quantity per (month, customer) of dated lines."""
-    dated = fact.filter(F.col("order_date").isNotNull())
-    return dated.groupBy(F.trunc("order_date", "month").alias("order_month"), "customer_key").agg(
-        F.sum("sales_amount").alias("sales"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
+def dated_lines(fact: DataFrame) -> DataFrame:
+    return fact.filter(F.col("order_date").isNotNull()).select(
+        F.trunc("order_date", "month").alias("order_month"), "customer_key", "sales_amount", "quantity"
     )
 
 
-def trend_of_groups(groups: DataFrame) -> DataFrame:
-    """Monthly trend rows from the newest row of each (month, customer) group."""
-    newest = groups.groupBy("order_month", "customer_key").agg(
-        F.max_by(F.struct("sales", "quantity"), F.col("batch_id")).alias("g")
-    )
-    return newest.groupBy("order_month").agg(
-        F.year("order_month").alias("order_year"),
-        F.sum("g.sales").alias("total_sales"),
-        F.count("customer_key").alias("total_customers"),
-        F.sum("g.quantity").cast("bigint").alias("total_quantity"),
-    ).select(*TREND_COLUMNS)
-
-
-def start_monthly_trend(fact: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    spark = fact.sparkSession
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        # One file per touched month and batch, partitioned so later batches read only their months.
-        changed.repartition("order_month").write.mode("overwrite").partitionBy("order_month").parquet(
-            f"{out_dir}/groups/batch_id={batch_id}"
-        )
-        months, _ = bounded_broadcast(changed.select("order_month").distinct())
-        history = spark.read.parquet(f"{out_dir}/groups")
-        touched = history.join(months, "order_month", "left_semi")
-        trend_of_groups(touched).write.mode("overwrite").parquet(f"{out_dir}/trend/batch_id={batch_id}")
-
-    writer = (
-        month_customer_groups(fact).writeStream.outputMode("update")
-        .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    )
+def _start(df: DataFrame, write_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def start_monthly_trend(
+    fact: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Start the two queries that keep the trend of a stream of fact rows; returns both."""
+    dated = dated_lines(fact)
+
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("order_month").agg(
+            F.sum("sales_amount").alias("sales"), F.sum("quantity").cast("bigint").alias("quantity")
+        ).write.mode("overwrite").parquet(f"{out_dir}/sums/batch_id={batch_id}")
+
+    def write_new_customers(first_seen: DataFrame, batch_id: int) -> None:
+        first_seen.groupBy("order_month").agg(F.count("customer_key").alias("new_customers")).write.mode(
+            "overwrite"
+        ).parquet(f"{out_dir}/customers/batch_id={batch_id}")
+
+    pairs = dated.select("order_month", "customer_key").dropDuplicates(["order_month", "customer_key"])
+    return [
+        _start(dated, write_sums, f"{checkpoint}/sums", available_now),
+        _start(pairs, write_new_customers, f"{checkpoint}/customers", available_now),
+    ]
+
+
 def current_trend(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest published row of every month."""
-    updates = spark.read.parquet(f"{out_dir}/trend")
-    newest = updates.groupBy("order_month").agg(
-        F.max_by(F.struct(*[c for c in TREND_COLUMNS if c != "order_month"]), F.col("batch_id")).alias("t")
+    """The trend so far: every month's appended sums and new-customer counts added up."""
+    sums = spark.read.parquet(f"{out_dir}/sums").groupBy("order_month").agg(
+        F.sum("sales").alias("total_sales"), F.sum("quantity").cast("bigint").alias("total_quantity")
+    )
+    customers = spark.read.parquet(f"{out_dir}/customers").groupBy("order_month").agg(
+        F.sum("new_customers").alias("total_customers")
     )
-    return newest.select("t.order_year", "order_month", "t.total_sales", "t.total_customers",
-                         "t.total_quantity").orderBy("order_month")
+    return sums.join(customers, "order_month", "left").select(
+        F.year("order_month").alias("order_year"),
+        "order_month",
+        "total_sales",
+        F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
+        "total_quantity",
+    ).orderBy("order_month")
 
 
 def monthly_trend_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     out = scratch_path(spark, "trend_stream")
     star = star_schema(spark, source_dir)
     raw = stream_parquet(spark, table_path(source_dir, "crm_sales_details"), CRM_SALES_DETAILS)
-    start_monthly_trend(keyed_lines(raw, star), f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    for query in start_monthly_trend(keyed_lines(raw, star), f"{out}/data", f"{out}/checkpoint"):
+        query.awaitTermination()
     return current_trend(spark, f"{out}/data")
 
 

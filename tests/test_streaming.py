@@ -85,13 +85,15 @@ def test_monthly_trend_stream_counts_late_lines_once(spark, data_dir, tmp_path):
 
     def run():
         stream = stream_parquet(spark, landing, CRM_SALES_DETAILS, files_per_batch=1)
-        start_monthly_trend(keyed_lines(stream, star), out, ckpt).awaitTermination()
+        for query in start_monthly_trend(keyed_lines(stream, star), out, ckpt):
+            query.awaitTermination()
 
     for i, chunk in enumerate(chunks):
         _drop(spark, landing, f"part{i}", [tuple(r) for r in chunk], CRM_SALES_DETAILS)
         run()
         if i == 1:
-            _uncommit_last_batch(ckpt)
+            _uncommit_last_batch(f"{ckpt}/sums")
+            _uncommit_last_batch(f"{ckpt}/customers")
     batch_fact = build_fact_sales(cleanse_sales(read_raw(spark, source, "crm_sales_details")),
                                   star.products, star.customers)
     assert _rows(current_trend(spark, out)) == _rows(monthly_trend_of(batch_fact))
