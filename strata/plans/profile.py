@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.gold import star_schema, star_sql
-from strata.plans.silver import SilverTables
+from strata.plans.gold import silver_snapshot, star_schema, star_sql
 from strata.schemas import RAW_TABLES
 from strata.sources.tables import RawTables
 
@@ -24,7 +23,7 @@ def row_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = RawTables.from_dir(spark, source_dir)
-    silver = SilverTables.from_raw(raw)
+    silver = silver_snapshot(spark, source_dir)
     star = star_schema(spark, source_dir)
     tables = (
         [("bronze", n, df) for n, df in raw.items()]
