@@ -1,9 +1,10 @@
 """Merging a delivery into stored silver tables.
 
 * Customers: a delivered record replaces the stored one when it is newer; new
-  ids are inserted; other ids keep their row. Only the ids the delivery touches
-  are re-ranked: the stored table is split by a (size-checked) broadcast of the
-  delivered ids, so untouched customers stream through without a shuffle.
+  ids are inserted; other ids keep their row. The stored table is kept in hash
+  buckets of the customer id; an upsert reads, merges and rewrites only the
+  buckets the delivery touches. :func:`merge_customers` is the same merge on
+  whole tables.
 * Product history: delivered versions not already stored are appended, and the
   validity ranges of the affected product keys are re-derived.
 
@@ -31,9 +32,11 @@ from strata.schemas import RAW_TABLES
 from strata.session import scratch_path
 from strata.sources.delimited import parse_delivery
 from strata.sources.tables import read_raw, read_source_lines
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Warehouse, bucket_of
 
 CUSTOMER_KEYS = ["cst_id"]
+# Hash buckets of the stored customer table; an upsert rewrites only the buckets it touches.
+CUSTOMER_BUCKETS = 64
 
 
 def merge_customers(stored: DataFrame, delivered_raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
@@ -67,17 +70,32 @@ def merge_product_history(stored_raw: DataFrame, delivered_raw: DataFrame,
     return history, cleanse_products(history, load_ts)
 
 
-def upsert_customers(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
-    """Apply a delivery's customer files to the published silver customer table.
+def upsert_customers(warehouse: Warehouse, lines: DataFrame, run_id: str,
+                     buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """Apply a delivery's customer files to the stored, bucketed silver customer table.
 
-    Rejected customer lines are kept in the quarantine table; the merged table
-    is published as the new version of ``silver.crm_cust_info``.
+    Only the buckets holding delivered ids are read, merged and rewritten; one
+    commit swaps them, so readers see the old or the new table and untouched
+    customers are never copied. Rejected customer lines go to the quarantine.
+    Rerunning with the same ``run_id`` after a stop rewrites the same buckets.
     """
     parsed = parse_delivery(lines, ["crm_cust_info"])["crm_cust_info"]
-    stored = warehouse.read("silver", "crm_cust_info")
     warehouse.run_step("quarantine", {"crm_cust_info": lambda: parsed.rejected}, run_id)
-    warehouse.run_step("silver", {"crm_cust_info": lambda: merge_customers(stored, parsed.rows())}, run_id)
-    return warehouse.read("silver", "crm_cust_info")
+    if not any(name.startswith("crm_cust_info#") for (layer, name) in warehouse.committed(run_id)):
+        delivered = customer_columns(parsed.rows())
+        touched = [r[0] for r in delivered.select(bucket_of("cst_id", buckets)).distinct().collect()]
+        stored = warehouse.read_buckets("silver", "crm_cust_info", only=touched)
+        cols = delivered.columns
+        merged_input = delivered if stored is None else stored.select(*cols).unionByName(delivered)
+        merged = latest_customer_rows(merged_input).select(*cols, load_stamp(LOAD_TS))
+        warehouse.publish(warehouse.write_buckets("silver", "crm_cust_info", merged, "cst_id", buckets, run_id))
+    return warehouse.read_buckets("silver", "crm_cust_info")
+
+
+def store_customers(warehouse: Warehouse, customers: DataFrame, run_id: str,
+                    buckets: int = CUSTOMER_BUCKETS) -> None:
+    """Store a full silver customer table in buckets (the starting point for upserts)."""
+    warehouse.publish(warehouse.write_buckets("silver", "crm_cust_info", customers, "cst_id", buckets, run_id))
 
 
 def append_product_history(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
@@ -98,8 +116,7 @@ def append_product_history(warehouse: Warehouse, lines: DataFrame, run_id: str)
 def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     seed = Warehouse.new_run_id()
-    raw = read_raw(spark, source_dir, "crm_cust_info")
-    warehouse.run_step("silver", {"crm_cust_info": lambda: cleanse_customers(raw)}, seed)
+    store_customers(warehouse, cleanse_customers(read_raw(spark, source_dir, "crm_cust_info")), seed)
     return upsert_customers(warehouse, read_source_lines(spark, source_dir), Warehouse.new_run_id())
 
 
