@@ -50,18 +50,35 @@ def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_trend_of(star_schema(spark, source_dir).sales)
 
 
-def running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly sales with running totals; the 'moving average' is a running sum of yearly means."""
-    fact = star_schema(spark, source_dir).sales
-    yearly = (
+def running_totals_of(fact: DataFrame, grain: str = "year", true_mean: bool = False) -> DataFrame:
+    """Sales per period (``year`` or ``month``) with the running total of sales.
+
+    ``moving_average_price`` is, by default, the running *sum* of each period's
+    integer mean price, as the warehouse has always reported it; with
+    ``true_mean=True`` it is the running integer mean of those period means.
+    """
+    periods = (
         fact.filter(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "year").alias("order_date"))
+        .groupBy(F.trunc("order_date", grain).alias("order_date"))
         .agg(F.sum("sales_amount").alias("total_sales"), iavg("price").alias("avg_price"))
     )
-    return running_sum(yearly, "order_date", {
+    sums = running_sum(periods, "order_date", {
         "running_total_sales": "total_sales",
         "moving_average_price": "avg_price",
-    }).select("order_date", "total_sales", "running_total_sales", "moving_average_price").orderBy("order_date")
+    })
+    if true_mean:
+        upto = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sums = sums.withColumn(
+            "moving_average_price", idiv(F.col("moving_average_price"), F.count("avg_price").over(upto))
+        )
+    return sums.select("order_date", "total_sales", "running_total_sales", "moving_average_price").orderBy(
+        "order_date"
+    )
+
+
+def running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales with running totals; the 'moving average' is a running sum of yearly means."""
+    return running_totals_of(star_schema(spark, source_dir).sales)
 
 
 def product_yoy(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,7 +37,13 @@ def _dated(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("order_date").isNotNull())
 
 
-def customer_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
+def customer_report(star: Star, as_of: dt.date = AS_OF, unknown_age_group: str | None = AGE_TOP_GROUP) -> DataFrame:
+    """Per customer with dated sales: value, recency, lifespan, age group and segment.
+
+    A customer without a birthdate falls in the oldest age group by default, as
+    the warehouse has always reported; pass ``unknown_age_group`` to label them
+    separately (``None`` leaves the group NULL).
+    """
     per_key = _dated(star.sales).groupBy(F.col("customer_key").alias("_fact_key")).agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
@@ -59,7 +65,9 @@ def customer_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
         "customer_number",
         null_safe_concat("first_name", F.lit(" "), "last_name").alias("customer_name"),
         age.alias("age"),
-        first_label([(age < bound, label) for bound, label in AGE_GROUPS], AGE_TOP_GROUP).alias("age_group"),
+        F.when(age.isNull() & F.lit(unknown_age_group != AGE_TOP_GROUP), F.lit(unknown_age_group))
+        .otherwise(first_label([(age < bound, label) for bound, label in AGE_GROUPS], AGE_TOP_GROUP))
+        .alias("age_group"),
         spending_segment(lifespan, F.col("total_sales")).alias("customer_segment"),
         "last_order_date",
         months("last_order_date", as_of_col).alias("recency"),
