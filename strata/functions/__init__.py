@@ -79,18 +79,23 @@ def decode(c: Column | str, mapping: Mapping[str, str], default: str = "n/a") ->
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
-def int_to_date(c: Column | str) -> Column:
+def int_to_date(c: Column | str, strict: bool = False) -> Column:
     """Read a ``yyyyMMdd`` integer as a date.
 
     0, NULL, negative values, values whose text is not eight characters and
-    impossible calendar dates all give NULL.
+    impossible calendar dates all give NULL. With ``strict``, an eight-digit
+    value that is not a real calendar date (such as 20230230) fails the job.
     """
     c = as_col(c)
     eight_digits = c.between(10_000_000, 99_999_999)
     year, month, day = _div(c, F.lit(10_000)), _div(c, F.lit(100)) % 100, c % 100
     parts = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
                                      F.lit(0), F.lit(0), F.lit(0))
-    return F.when(eight_digits, F.to_date(parts))
+    parsed = F.when(eight_digits, F.to_date(parts))
+    if not strict:
+        return parsed
+    impossible = F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), c.cast("string"))).cast("date")
+    return F.when(eight_digits & parts.isNull(), impossible).otherwise(parsed)
 
 
 def round_half_away_div(num: Column, den: Column) -> Column:

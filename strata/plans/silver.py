@@ -98,21 +98,25 @@ def cleanse_products(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFram
     )
 
 
-def cleanse_sales(raw: DataFrame, load_ts: dt.datetime = LOAD_TS, carry: tuple[str, ...] = ()) -> DataFrame:
+def cleanse_sales(
+    raw: DataFrame, load_ts: dt.datetime = LOAD_TS, carry: tuple[str, ...] = (), strict_dates: bool = False
+) -> DataFrame:
     """Order lines with parsed dates and repaired amounts; no row is dropped.
 
     Both repairs read the raw amounts, so a price derived from a bad amount uses
     the delivered amount, not the repaired one. ``carry`` columns pass through
-    first, unchanged (for example a line's source file and number).
+    first, unchanged (for example a line's source file and number). With
+    ``strict_dates`` an impossible eight-digit date fails the load instead of
+    becoming NULL.
     """
     return raw.select(
         *carry,
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id").cast("bigint").alias("sls_cust_id"),
-        int_to_date("sls_order_dt").alias("sls_order_dt"),
-        int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        int_to_date("sls_due_dt").alias("sls_due_dt"),
+        int_to_date("sls_order_dt", strict_dates).alias("sls_order_dt"),
+        int_to_date("sls_ship_dt", strict_dates).alias("sls_ship_dt"),
+        int_to_date("sls_due_dt", strict_dates).alias("sls_due_dt"),
         repaired_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         F.col("sls_quantity").cast("int").alias("sls_quantity"),
         derived_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),

@@ -55,3 +55,13 @@ def test_band_first_matching_bound_wins(spark):
     df = spark.createDataFrame([(v,) for v in [99, 100, 500, 501, 1000, 1001, None]], "c int")
     got = [r.b for r in df.select(band(F.col("c"), bands, "above 1000").alias("b")).collect()]
     assert got == ["below 100", "100-500", "100-500", "500-1000", "500-1000", "above 1000", "above 1000"]
+
+
+def test_strict_int_dates_fail_on_impossible_values(spark):
+    import pytest
+
+    ok = spark.createDataFrame([(20230228,), (0,), (None,)], "v int")
+    assert ok.select(int_to_date("v", strict=True).alias("d")).first().d == dt.date(2023, 2, 28)
+    bad = spark.createDataFrame([(20230230,)], "v int")
+    with pytest.raises(Exception, match="impossible"):
+        bad.select(int_to_date("v", strict=True)).collect()
