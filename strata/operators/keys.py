@@ -55,12 +55,18 @@ def surrogate_key(
     one row per partition, which is then broadcast. No step sees more than one
     partition's rows, and no window spans the whole table.
 
-    Rows equal on every ``order`` column may receive their numbers in any order.
+    Rows equal on every ``order`` column may receive their numbers in any order;
+    many copies of one row are still spread over all partitions.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
+    # Identical rows share every sort key, so range partitioning alone would send
+    # all copies of a heavily repeated row to one task; a last key from the row's
+    # position spreads them. It orders only rows that are otherwise identical.
+    spread = df.withColumn("_copy", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_copy")]
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        spread.repartitionByRange(n, *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)

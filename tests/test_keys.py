@@ -60,3 +60,14 @@ def test_shuffle_lookup_spreads_null_keys_and_keeps_them_unmatched(spark):
                                                                (4, "zz", None)]
     initial = out._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in initial and "xxhash64" in initial
+
+
+def test_surrogate_key_spreads_many_copies_of_one_row(spark):
+    rows = [(1, "same")] * 3000 + [(0, "first"), (2, "last")]
+    df = spark.createDataFrame(rows, "a int, b string")
+    keyed = surrogate_key(df, [F.col("a"), F.col("b")], "k", partitions=8)
+    got = keyed.orderBy("k").collect()
+    assert [r.k for r in got] == list(range(1, 3003))
+    assert (got[0].b, got[-1].b) == ("first", "last")
+    per_part = keyed.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_part) < 3000
