@@ -255,3 +255,16 @@ LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
 LEFT JOIN dim_products p ON p.product_key = f.product_key
 WHERE f.customer_key IS NULL OR f.product_key IS NULL
 """)
+
+
+def _quality_summary_sql() -> str:
+    checks = globals()
+    parts = [
+        f"SELECT '{c.name}' AS check_name, (SELECT count(*) FROM ({checks[c.name.upper() + '_SQL']}) q) AS row_count, "
+        f"{'true' if c.is_review else 'false'} AS is_review"
+        for c in CHECKS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+QUALITY_SUMMARY_SQL = _quality_summary_sql()
