@@ -41,7 +41,8 @@ COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States
 
 
 def load_stamp(load_ts: dt.datetime):
-    return F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date")
+    """The load time as a ``timestamp_ntz`` column, built from text so no time zone shifts it."""
+    return F.lit(load_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("dwh_create_date")
 
 
 def cleanse_customers(raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
