@@ -4,9 +4,10 @@ Commands:
 
 * ``load --landing DIR --warehouse DIR [--run-id ID]``: load a delivery folder of
   extract files into the bronze tables and print the per-file report.
-* ``refresh --source DIR --warehouse DIR [--run-id ID]``: rebuild silver, gold and
-  the reports from raw tables stored as ``DIR/<table>.parquet``; rerun with the
-  same run id to resume a stopped refresh.
+* ``refresh --warehouse DIR [--source DIR] [--run-id ID]``: rebuild silver, gold
+  and the reports from raw tables stored as ``DIR/<table>.parquet``, or without
+  ``--source`` from the warehouse's own bronze tables; rerun with the same run id
+  to resume a stopped refresh.
 * ``query NAME --source DIR [--output PATH]``: run one named query over raw
   tables; print it, or write it as Parquet to ``PATH``.
 
@@ -22,7 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from strata.plans.catalog import QUERIES
-from strata.plans.loads import load_delivery_folder, refresh_warehouse
+from strata.plans.loads import bronze_tables, load_delivery_folder, refresh_warehouse
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, summary
 
@@ -35,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse", required=True)
     load.add_argument("--run-id", default=None)
     refresh = sub.add_parser("refresh", help="rebuild silver, gold and reports")
-    refresh.add_argument("--source", required=True)
+    refresh.add_argument("--source", default=None)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--run-id", default=None)
     query = sub.add_parser("query", help="run one named query")
@@ -53,8 +54,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                                       args.run_id or Warehouse.new_run_id())
         report.show(1000, truncate=False)
     elif args.command == "refresh":
-        writes = refresh_warehouse(Warehouse(spark, args.warehouse), RawTables.from_dir(spark, args.source),
-                                   args.run_id or Warehouse.new_run_id())
+        warehouse = Warehouse(spark, args.warehouse)
+        raw = RawTables.from_dir(spark, args.source) if args.source else bronze_tables(warehouse)
+        writes = refresh_warehouse(warehouse, raw, args.run_id or Warehouse.new_run_id())
         summary(spark, writes).show(100, truncate=False)
     else:
         result = QUERIES[args.name](spark, args.source)

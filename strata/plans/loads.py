@@ -76,6 +76,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def bronze_tables(warehouse: Warehouse) -> RawTables:
+    """The published bronze tables of a warehouse, as the raw input of a refresh."""
+    return RawTables(**{t: warehouse.read("bronze", t) for t in RAW_TABLES})
+
+
 def refresh_silver(
     warehouse: Warehouse, raw: RawTables, run_id: str, as_of: dt.date = AS_OF, load_ts: dt.datetime = LOAD_TS
 ) -> list[TableWrite]:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from collections import defaultdict
+
 from strata.__main__ import main
 from strata.plans.catalog import QUERIES
+from strata.sources.tables import read_source_lines
 from strata.sources.warehouse import Warehouse
 
 
@@ -21,3 +25,21 @@ def test_refresh_command_publishes_every_table(spark, data_dir, scratch):
     assert main(["refresh", "--source", f"{data_dir}/sf0.001", "--warehouse", scratch, "--run-id", "r1"],
                 spark=spark) == 0
     assert len(Warehouse(spark, scratch).committed("r1")) == 11
+
+
+def test_delivery_files_flow_through_every_layer(spark, data_dir, scratch):
+    landing, warehouse = f"{scratch}/landing", f"{scratch}/warehouse"
+    files = defaultdict(list)
+    for r in read_source_lines(spark, f"{data_dir}/sf0.001").orderBy("file_name", "line_no").collect():
+        files[r.file_name].append(r.line)
+    for name, lines in files.items():
+        path = f"{landing}/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    assert main(["load", "--landing", landing, "--warehouse", warehouse, "--run-id", "d1"], spark=spark) == 0
+    assert main(["refresh", "--warehouse", warehouse, "--run-id", "r1"], spark=spark) == 0
+    wh = Warehouse(spark, warehouse)
+    loaded = wh.read("bronze", "crm_sales_details").count()
+    assert loaded > 0 and wh.read("gold", "fact_sales").count() >= loaded
+    assert wh.read("report", "report_customers").count() > 0
