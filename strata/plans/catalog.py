@@ -46,7 +46,7 @@ def _public_queries() -> dict[str, Query]:
         estimates: ["approx_order_count", "approx_monthly_customers", "order_value_quantiles"],
         forecast: ["monthly_sales_forecast"],
         merges: ["customer_upsert", "product_history_merge"],
-        loads: ["load_bronze", "rejected_lines", "load_silver", "build_gold", "warehouse_refresh"],
+        loads: ["load_bronze", "rejected_lines", "load_silver", "build_gold", "warehouse_refresh", "load_audit"],
         sales_ingest: ["sales_stream_ingest"],
         monthly_trend: ["monthly_trend_stream"],
     }

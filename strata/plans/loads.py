@@ -175,6 +175,17 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return summary(spark, writes)
 
 
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver, gold and reports, and return the audit of every table write.
+
+    One row per table: layer, table_name, rows, status, error and seconds, the
+    record a load keeps instead of printing timers.
+    """
+    warehouse = _fresh_warehouse(spark)
+    refresh_warehouse(warehouse, RawTables.from_dir(spark, source_dir), Warehouse.new_run_id())
+    return warehouse.audit().select("layer", "table_name", "rows", "status", "error", "seconds")
+
+
 def _reason_sql(table: str) -> str:
     """DuckDB expression for the reject reason of a data line of ``table`` (NULL if accepted)."""
     checks = []

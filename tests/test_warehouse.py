@@ -66,3 +66,11 @@ def test_restart_after_a_stop_matches_an_uninterrupted_run(spark, data_dir, scra
         a = clean.read(layer, table)
         b = stopped.read(layer, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_load_audit_reports_every_table_write(spark, data_dir):
+    from strata.plans.loads import load_audit
+
+    rows = load_audit(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == 11 and all(r.status == "ok" and r.error is None and r.seconds >= 0 for r in rows)
+    assert {r.layer for r in rows} == {"silver", "gold", "report"}
