@@ -53,3 +53,28 @@ def test_integer_helpers_match_exact_arithmetic(spark, pairs):
         assert row.q == truncated
         assert int(row.r) == _round_half_away(Fraction(a, b))
         assert row.p == _percent(a, b)
+
+
+ROWS = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.sampled_from(["a", "b", "B", " a", None])),
+    min_size=0, max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(ROWS, st.integers(min_value=1, max_value=9))
+def test_surrogate_keys_number_rows_in_sorted_order(spark, rows, partitions):
+    from pyspark.sql import functions as F
+
+    from strata.operators.keys import surrogate_key
+
+    df = spark.createDataFrame(rows, "a int, b string")
+    order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()]
+    got = surrogate_key(df, order, "k", partitions=partitions).orderBy("k").collect()
+    assert [r.k for r in got] == list(range(1, len(rows) + 1))
+
+    def sort_key(row):
+        a, b = row
+        return (a is not None, a if a is not None else 0, b is not None, (b or "").encode())
+
+    assert [(r.a, r.b) for r in got] == sorted(rows, key=sort_key)
