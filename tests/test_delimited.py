@@ -96,3 +96,29 @@ def test_one_pass_load_equals_per_table_parse(spark, data_dir, scratch):
     assert sum(report.values()) == sum(p.rows().count() for p in per_table.values())
     quarantine = wh.read("bronze", "rejected_lines")
     assert quarantine.exceptAll(rejected_delivery_lines(lines)).count() == 0
+
+
+def test_bad_header_fails_the_load_before_anything_is_published(spark, scratch):
+    from strata.plans.loads import load_delivery
+    from strata.sources.warehouse import Warehouse
+
+    lines = _lines(spark, {"erp/loc_a101_0001.csv": ["cid,cntry", "CU-1,DE"],
+                           "erp/cust_az12_0001.csv": ["cid,birthdate,gen", "CU-1,1980-01-01,F"]})
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(HeaderMismatch):
+        load_delivery(wh, lines, "r1")
+    assert wh.committed() == {}
+
+
+def test_reloading_a_delivery_with_the_same_run_gives_the_same_tables(spark, data_dir, scratch):
+    from strata.plans.loads import load_delivery
+    from strata.sources.tables import read_source_lines
+    from strata.sources.warehouse import Warehouse
+
+    lines = read_source_lines(spark, f"{data_dir}/sf0.001")
+    first = Warehouse(spark, f"{scratch}/a")
+    report_a = sorted(tuple(r) for r in load_delivery(first, lines, "r1").collect())
+    again = Warehouse(spark, f"{scratch}/a")
+    report_b = sorted(tuple(r) for r in load_delivery(again, lines, "r1").collect())
+    assert report_a == report_b
+    assert again.read("bronze", "crm_sales_details").count() == first.read("bronze", "crm_sales_details").count()
