@@ -150,7 +150,9 @@ class Warehouse:
         """
         path = self.version_path(layer, table_name, run_id)
         started = time.monotonic()
-        df.withColumn("_bucket", bucket_of(key, buckets)).write.mode("overwrite").partitionBy("_bucket").parquet(path)
+        # One task per bucket, so each bucket is written as one file rather than one per task.
+        bucketed = df.withColumn("_bucket", bucket_of(key, buckets))
+        bucketed.repartition(buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
         seconds = time.monotonic() - started
         jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
