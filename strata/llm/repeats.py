@@ -1,13 +1,13 @@
 """Removal of byte strings that an earlier document already has.
 
 Finding every repeated string of 50 bytes is suffix sorting cut off at that length. It is
-done by refining buckets. Identifiers of 16-byte strings come first; the identifier of a
+done by refining buckets. Identifiers of 24-byte strings come first; the identifier of a
 longer string is derived from those at its start and at a later offset, reusing each level
 for the next. Only buckets that hold strings of several documents are refined.
 
-Positions enter the first buckets by the least 16-byte identifier within their 50 bytes.
+Positions enter the first buckets by the least 24-byte identifier within their 50 bytes.
 Neighbouring positions mostly share it, so a whole stretch of them is one entry, about one
-for every 18 bytes. Where all stretches of a bucket are equal, the smallest document owns
+for every 14 bytes. Where all stretches of a bucket are equal, the smallest document owns
 them and nothing is left to do. Only where they differ are single positions compared.
 
 Texts are dealt into blocks. A block sends its entries, packed and with copies merged, to
@@ -28,14 +28,14 @@ from strata.llm.text import table
 from strata.session import shuffle_partitions
 
 LENGTH = 50
-SEED = 16
+SEED = 24
 #: Bytes kept of each key. Equal strings must agree in two keys.
 KEY_BYTES = 6
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 #: Stands for a missing id.
 LAST_ID = np.iinfo(np.int64).max
 #: Bytes of text handled at a time.
-SLICE = 1 << 19
+SLICE = 1 << 16
 #: What a bucket answers for an entry: an earlier document has all of it, has none of it, or may have some of it.
 REPEATED, OWNED, MIXED = 1, 0, 2
 
@@ -52,15 +52,15 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _identifiers(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each position: the least 16-byte identifier within its 50 bytes, and the identifier of all 50."""
+    """For each position: the least 24-byte identifier within its 50 bytes, and the identifier of all 50."""
     ids = text.astype(np.uint64)
     for size in (1, 2, 4):
         ids = (ids[:-size] << np.uint64(8 * size)) | ids[size:]
-    seeds = _mix(ids[:-8], ids[8:])
+    seeds = _mix(_mix(ids[:-16], ids[8:-8]), ids[16:])
     longer = _mix(seeds[:-SEED], seeds[SEED:])
     rest = LENGTH - 2 * SEED
     least = seeds
-    for size in (1, 2, 4, 8, 16, LENGTH - SEED + 1 - 32):
+    for size in (1, 2, 4, 8, LENGTH - SEED + 1 - 16):
         least = np.minimum(least[:-size], least[size:])
     return least, _mix(longer[:-rest], longer[rest:])
 
@@ -80,17 +80,27 @@ def _stretches(least: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.nda
     return first, last
 
 
+def _new(key: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """Where a pair of keys differs from the one before."""
+    return np.concatenate([[True], (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])])[: key.size]
+
+
 class _Entries:
     """Distinct pairs of keys in order, each with its smallest document; ``entry`` maps the input to them."""
 
     def __init__(self, key: np.ndarray, whole: np.ndarray, ids: np.ndarray):
-        order = np.lexsort((ids, whole, key))
-        key, whole, ids = key[order], whole[order], ids[order]
-        new = np.ones(key.size, bool)
-        new[1:] = (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])
+        # The first key and the start of the second almost always tell all entries apart.
+        order = np.argsort((key << np.uint64(16)) | (whole >> np.uint64(32)))
+        first, second = key[order], whole[order]
+        new = _new(first, second)
+        if (new & ~_new(first, second >> np.uint64(32))).any():
+            order = np.lexsort((whole, key))
+            first, second = key[order], whole[order]
+            new = _new(first, second)
         self.entry = np.empty(key.size, np.int64)
         self.entry[order] = np.cumsum(new) - 1
-        self.key, self.whole, self.ids = key[new], whole[new], ids[new]
+        self.key, self.whole = first[new], second[new]
+        self.ids = np.minimum.reduceat(ids[order], np.flatnonzero(new)) if ids.size else ids
 
     def by_bucket(self, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
         bucket = (self.key % np.uint64(buckets)).astype(np.int64)
@@ -99,11 +109,12 @@ class _Entries:
         return ((int(bucket[at[0]]), at) for at in np.split(order, cuts) if at.size)
 
     def messages(self, block: int, level: int, buckets: int) -> pa.Table:
-        """A row for each bucket: six bytes of each key, then the ids."""
+        """A row for each bucket: both keys, then the ids. Bytes of equal rank lie together, which compresses well."""
         rows = []
         for bucket, at in self.by_bucket(buckets):
-            halves = [k[at].view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes() for k in (self.key, self.whole)]
-            rows.append((block, bucket, level, at.size, b"".join([*halves, self.ids[at].tobytes()])))
+            columns = (self.key, KEY_BYTES), (self.whole, KEY_BYTES), (self.ids, 8)
+            data = b"".join(c[at].view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for c, size in columns)
+            rows.append((block, bucket, level, at.size, data))
         return _messages(rows)
 
     def codes(self, answers: pa.Table, level: int, buckets: int) -> np.ndarray:
@@ -123,12 +134,12 @@ def _messages(rows: list[tuple]) -> pa.Table:
 
 
 def _unpacked(entries: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    size = entries * KEY_BYTES
-    keys = np.zeros((2, entries, 8), np.uint8)
-    for i in range(2):
-        keys[i, :, :KEY_BYTES] = np.frombuffer(data, np.uint8, size, i * size).reshape(-1, KEY_BYTES)
-    key, whole = keys.view(np.uint64)[..., 0]
-    return key, whole, np.frombuffer(data, np.int64, entries, 2 * size)
+    """The keys and ids that :meth:`_Entries.messages` packed."""
+    ranks = np.frombuffer(data, np.uint8).reshape(-1, entries)
+    values = np.zeros((3, entries, 8), np.uint8)
+    for value, part in zip(values, np.split(ranks, [KEY_BYTES, 2 * KEY_BYTES])):
+        value[:, : len(part)] = part.T
+    return values[0].view(np.uint64)[:, 0], values[1].view(np.uint64)[:, 0], values[2].view(np.int64)[:, 0]
 
 
 def _compare(rows: pa.Table) -> pa.Table:
@@ -207,7 +218,8 @@ class _Block:
         change = [np.zeros(len(t) + 1, np.int32) for t in self.texts]
         starts = np.concatenate([self.at[repeated], (self.at[stretch] + offset)[single]])
         ends = np.concatenate([(self.at + self.size)[repeated], (self.at[stretch] + offset + 1)[single]]) + LENGTH - 1
-        for doc, start, end in zip(np.concatenate([self.doc[repeated], self.doc[stretch][single]]).tolist(), starts.tolist(), ends.tolist()):
+        docs = np.concatenate([self.doc[repeated], self.doc[stretch][single]])
+        for doc, start, end in zip(docs.tolist(), starts.tolist(), ends.tolist()):
             change[doc][start] += 1
             change[doc][end] -= 1
         return [np.cumsum(c[:-1]) > 0 for c in change]
@@ -223,7 +235,8 @@ def _cut_out(rows: pa.Table, removed: list[np.ndarray], texts: list[bytes]) -> p
         spans.append([{"start": a, "end": b} for a, b in edges])
         kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if edges else text)
     pairs = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-    return pa.table({"doc_id": rows, "n_bytes": pa.array(map(len, texts), pa.int64()), "spans": pa.array(spans, pairs), "kept": pa.array(kept, pa.binary())})
+    sizes = pa.array(map(len, texts), pa.int64())
+    return pa.table({"doc_id": rows, "n_bytes": sizes, "spans": pa.array(spans, pairs), "kept": pa.array(kept, pa.binary())})
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -234,7 +247,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     id counts as larger than all others.
     """
     parts = shuffle_partitions(docs.sparkSession)
-    blocks, buckets = 8 * parts, parts
+    blocks, buckets = 2 * parts, parts
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     dealt = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("block")
 
