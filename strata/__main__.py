@@ -7,7 +7,8 @@ Commands:
 * ``refresh --warehouse DIR [--source DIR] [--run-id ID]``: rebuild silver, gold
   and the reports from raw tables stored as ``DIR/<table>.parquet``, or without
   ``--source`` from the warehouse's own bronze tables; rerun with the same run id
-  to resume a stopped refresh.
+  to resume a stopped refresh. ``--as-of DATE`` and ``--load-time TIME`` (ISO format,
+  by default now) set the reporting date and the load time stamped on the rows.
 * ``query NAME --source DIR [--output PATH]``: run one named query over raw
   tables; print it, or write it as Parquet to ``PATH``.
 
@@ -18,9 +19,10 @@ The session comes from the environment (``spark-submit`` settings or
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.catalog import QUERIES
 from strata.plans.loads import bronze_tables, load_delivery_folder, refresh_warehouse
@@ -39,6 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--source", default=None)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--run-id", default=None)
+    refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
+    refresh.add_argument("--load-time", type=dt.datetime.fromisoformat, default=None)
     query = sub.add_parser("query", help="run one named query")
     query.add_argument("name", choices=sorted(QUERIES))
     query.add_argument("--source", required=True)
@@ -46,24 +50,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def show_all(df: DataFrame) -> None:
+    """Print every row, fetched a partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("" if v is None else str(v) for v in row))
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     if args.command == "load":
         report = load_delivery_folder(Warehouse(spark, args.warehouse), args.landing,
                                       args.run_id or Warehouse.new_run_id())
-        report.show(1000, truncate=False)
+        show_all(report)
     elif args.command == "refresh":
         warehouse = Warehouse(spark, args.warehouse)
         raw = RawTables.from_dir(spark, args.source) if args.source else bronze_tables(warehouse)
-        writes = refresh_warehouse(warehouse, raw, args.run_id or Warehouse.new_run_id())
-        summary(spark, writes).show(100, truncate=False)
+        now = dt.datetime.now().replace(microsecond=0)
+        writes = refresh_warehouse(warehouse, raw, args.run_id or Warehouse.new_run_id(),
+                                   args.as_of or now.date(), args.load_time or now)
+        show_all(summary(spark, writes))
     else:
         result = QUERIES[args.name](spark, args.source)
         if args.output:
             result.write.mode("overwrite").parquet(args.output)
         else:
-            result.show(100, truncate=False)
+            show_all(result)
     return 0
 
 

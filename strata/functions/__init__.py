@@ -106,9 +106,10 @@ def round_half_away_div(num: Column, den: Column) -> Column:
     """
     n = num.cast("decimal(38,0)")
     d = F.nullif(den.cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
-    q = _div(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
-    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return (q * sign).cast("decimal(38,0)")
+    twice, by = F.abs(n) * 2 + F.abs(d), F.abs(d) * 2
+    # div() returns 64 bits; a multiple of the divisor divides exactly in decimal.
+    q = ((twice - twice % by) / by).cast("decimal(38,0)")
+    return F.when((n < 0) != (d < 0), -q).otherwise(q).cast("decimal(38,0)")
 
 
 def percent_text(part: Column | str, whole: Column | str) -> Column:

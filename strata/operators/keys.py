@@ -6,8 +6,7 @@ These are the operators whose naive Spark form does not scale:
   numbers rows 1..N in a global order with one range shuffle and a per-partition
   offset table whose size is bounded by the partition count.
 * A left join on a key that is often NULL, or dominated by one value, sends the
-  hot key to one reducer. :func:`lookup_join` broadcasts the dimension only when a
-  row count proves it small; otherwise it spreads the NULL keys over all reducers
+  hot key to one reducer. :func:`lookup_join` spreads the NULL keys over all reducers
   and leaves hot non-NULL keys to adaptive skew-join splitting.
 """
 
@@ -20,10 +19,6 @@ from pyspark.sql import functions as F
 
 from strata.session import shuffle_partitions
 
-# Largest dimension (in rows) that a lookup join may broadcast. A key-only
-# projection of this many rows is a few tens of megabytes per executor.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
 # Number of distinct stand-in keys NULL join keys are spread over in a shuffle join.
 NULL_KEY_SPREAD = 1 << 16
 
@@ -81,36 +76,22 @@ def surrogate_key(
     return numbered.select(key, *[F.col(c) for c in df.columns])
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(broadcast(df), True)`` when ``df`` has at most ``max_rows`` rows.
-
-    The count is a cheap action on a materialised dimension. Above the bound the
-    frame comes back unhinted and the planner shuffles both sides.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df), True) if small else (df, False)
-
-
 def lookup_join(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left-join ``right`` onto ``left`` by one equality key; every match yields a row.
 
     ``right_key`` is dropped from the output. Unmatched left rows keep NULLs.
 
-    When ``right`` is too large to broadcast, both sides shuffle on the key.
-    NULL keys never match, but would all hash to one reducer; they get a
-    stand-in key spread by a hash of the row, plus a flag that keeps them from
-    matching anything, so the NULL group is spread over every reducer in the
-    same single scan. Hot non-NULL keys are split by adaptive skew-join handling.
+    Spark picks the join from the stored size of ``right``, and again from its
+    measured size at run time. NULL keys never match, but would all hash to one
+    reducer in a shuffled join; they get a stand-in key spread by a hash of the
+    row, plus a flag that keeps them from matching anything. Hot non-NULL keys
+    are split by adaptive skew-join handling.
     """
-    hinted, small = bounded_broadcast(right, max_broadcast_rows)
-    if small:
-        return left.join(hinted, left[left_key] == hinted[right_key], "left").drop(hinted[right_key])
     key_type = left.schema[left_key].dataType
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD)).cast(key_type)
     salted = left.select(

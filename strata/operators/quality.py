@@ -35,7 +35,7 @@ def any_untrimmed(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cond = None
     for c in cols:
         cond = untrimmed(c) if cond is None else cond | untrimmed(c)
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
@@ -45,5 +45,5 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 
 def violations(df: DataFrame, predicate: Column, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows where ``predicate`` is true (NULL counts as false)."""
-    flagged = df.filter(F.coalesce(predicate, F.lit(False)))
+    flagged = df.filter(predicate)
     return flagged.select(*cols) if cols else flagged

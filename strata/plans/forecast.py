@@ -13,12 +13,15 @@ row, with no join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import months
 from strata.plans.analytics import monthly_trend_of
 from strata.plans.gold import star_schema
+from strata.plans.settings import AS_OF
 
 HORIZON_MONTHS = 12
 BAND_Z = 1.96
@@ -63,8 +66,11 @@ def fit_monthly_model(monthly: DataFrame) -> DataFrame:
     )
 
 
-def forecast_from_model(model: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
-    steps = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+def forecast_from_model(model: DataFrame, as_of: dt.date, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """The ``horizon`` months from that of ``as_of`` on."""
+    first = F.trunc(F.lit(as_of), "month")
+    ahead = months(F.col("last_month"), first)
+    steps = model.select("*", F.explode(F.sequence(ahead, ahead + horizon - 1)).alias("h"))
     month = F.add_months(F.col("last_month"), F.col("h"))
     trend = F.col("intercept") + F.col("slope") * (F.col("t_last") + F.col("h"))
     index = F.coalesce(F.element_at(F.col("season"), F.month(month)), F.lit(1.0))
@@ -78,9 +84,11 @@ def forecast_from_model(model: DataFrame, horizon: int = HORIZON_MONTHS) -> Data
     ).orderBy("order_month")
 
 
-def forecast_monthly_sales(fact: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast_monthly_sales(fact: DataFrame, as_of: dt.date = AS_OF, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Fit on the months before that of ``as_of``, so lines with a later date can't move the forecast."""
     monthly = monthly_trend_of(fact).select("order_month", "total_sales")
-    return forecast_from_model(fit_monthly_model(monthly), horizon)
+    past = monthly.filter(F.col("order_month") < F.trunc(F.lit(as_of), "month"))
+    return forecast_from_model(fit_monthly_model(past), as_of, horizon)
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

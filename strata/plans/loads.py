@@ -49,8 +49,10 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFr
     headers, small = collect_headers(file_headers(lines))
     check_headers(headers)
     staging = f"{warehouse.root}/staging/run={run_id}"
-    parse_all_lines(lines, headers, small).write.mode("overwrite").partitionBy("target_table").parquet(staging)
-    staged = spark.read.parquet(staging)
+    parsed = parse_all_lines(lines, headers, small)
+    parsed.write.mode("overwrite").partitionBy("target_table").parquet(staging)
+    # The known schema also reads a delivery of headers only, which stages no file.
+    staged = spark.read.schema(parsed.schema).parquet(staging)
 
     def bronze(table: str) -> DataFrame:
         rows = staged.filter((F.col("target_table") == table) & F.col("reason").isNull())

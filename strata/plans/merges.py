@@ -17,7 +17,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.keys import bounded_broadcast
 from strata.plans.loads import accepted_rows_sql
 from strata.plans.settings import LOAD_TS
 from strata.plans.silver import (
@@ -32,11 +31,9 @@ from strata.schemas import RAW_TABLES
 from strata.session import scratch_path
 from strata.sources.delimited import parse_delivery
 from strata.sources.tables import read_raw, read_source_lines
-from strata.sources.warehouse import Warehouse, bucket_of
+from strata.sources.warehouse import Warehouse
 
 CUSTOMER_KEYS = ["cst_id"]
-# Hash buckets of the stored customer table; an upsert rewrites only the buckets it touches.
-CUSTOMER_BUCKETS = 64
 
 
 def merge_customers(stored: DataFrame, delivered_raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
@@ -47,7 +44,7 @@ def merge_customers(stored: DataFrame, delivered_raw: DataFrame, load_ts: dt.dat
     """
     delivered = customer_columns(delivered_raw)
     cols = delivered.columns
-    touched_ids, _ = bounded_broadcast(delivered.select(*CUSTOMER_KEYS).distinct())
+    touched_ids = delivered.select(*CUSTOMER_KEYS).distinct()
     untouched = stored.join(touched_ids, CUSTOMER_KEYS, "left_anti")
     touched = stored.join(touched_ids, CUSTOMER_KEYS, "left_semi").select(*cols)
     merged = latest_customer_rows(touched.unionByName(delivered)).select(*cols, load_stamp(load_ts))
@@ -70,32 +67,20 @@ def merge_product_history(stored_raw: DataFrame, delivered_raw: DataFrame,
     return history, cleanse_products(history, load_ts)
 
 
-def upsert_customers(warehouse: Warehouse, lines: DataFrame, run_id: str,
-                     buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Apply a delivery's customer files to the stored, bucketed silver customer table.
+def upsert_customers(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
+    """Apply a delivery's customer files to the warehouse's silver customer table, which refreshes and gold use too.
 
-    Only the buckets holding delivered ids are read, merged and rewritten; one
-    commit swaps them, so readers see the old or the new table and untouched
-    customers are never copied. Rejected customer lines go to the quarantine.
-    Rerunning with the same ``run_id`` after a stop rewrites the same buckets.
+    Readers see the table before or after the delivery, never a mix. Rejected customer lines go
+    to the quarantine. Applying a delivery again, or after a stop, gives the same table.
     """
     parsed = parse_delivery(lines, ["crm_cust_info"])["crm_cust_info"]
     warehouse.run_step("quarantine", {"crm_cust_info": lambda: parsed.rejected}, run_id)
-    if not any(name.startswith("crm_cust_info#") for (layer, name) in warehouse.committed(run_id)):
-        delivered = customer_columns(parsed.rows())
-        touched = [r[0] for r in delivered.select(bucket_of("cst_id", buckets)).distinct().collect()]
-        stored = warehouse.read_buckets("silver", "crm_cust_info", only=touched)
-        cols = delivered.columns
-        merged_input = delivered if stored is None else stored.select(*cols).unionByName(delivered)
-        merged = latest_customer_rows(merged_input).select(*cols, load_stamp(LOAD_TS))
-        warehouse.publish(warehouse.write_buckets("silver", "crm_cust_info", merged, "cst_id", buckets, run_id))
-    return warehouse.read_buckets("silver", "crm_cust_info")
-
-
-def store_customers(warehouse: Warehouse, customers: DataFrame, run_id: str,
-                    buckets: int = CUSTOMER_BUCKETS) -> None:
-    """Store a full silver customer table in buckets (the starting point for upserts)."""
-    warehouse.publish(warehouse.write_buckets("silver", "crm_cust_info", customers, "cst_id", buckets, run_id))
+    if ("silver", "crm_cust_info") in warehouse.committed():
+        merged = lambda: merge_customers(warehouse.read("silver", "crm_cust_info"), parsed.rows())
+    else:
+        merged = lambda: cleanse_customers(parsed.rows())
+    warehouse.run_step("silver", {"crm_cust_info": merged}, run_id)
+    return warehouse.read("silver", "crm_cust_info")
 
 
 def append_product_history(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
@@ -116,7 +101,8 @@ def append_product_history(warehouse: Warehouse, lines: DataFrame, run_id: str)
 def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
     seed = Warehouse.new_run_id()
-    store_customers(warehouse, cleanse_customers(read_raw(spark, source_dir, "crm_cust_info")), seed)
+    stored = cleanse_customers(read_raw(spark, source_dir, "crm_cust_info"))
+    warehouse.run_step("silver", {"crm_cust_info": lambda: stored}, seed)
     return upsert_customers(warehouse, read_source_lines(spark, source_dir), Warehouse.new_run_id())
 
 

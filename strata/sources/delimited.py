@@ -24,12 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from strata.operators.keys import bounded_broadcast
 from strata.schemas import FILE_PREFIX_TABLES, RAW_TABLES
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
+_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 # Max rows of the per-file header table that may be broadcast to the line scan.
 MAX_BROADCAST_FILES = 100_000
@@ -81,14 +80,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def check_headers(headers: DataFrame) -> None:
     """Raise :class:`HeaderMismatch` for any file whose header is not its table's columns.
 
-    One job; collects only the offending file names (at most 20).
+    One job; collects only the offending file names.
     """
     matches = None
     for table, schema in RAW_TABLES.items():
         expected = F.array_sort(F.array(*[F.lit(c) for c in schema.fieldNames()]))
         cond = (F.col("target_table") == table) & (F.array_sort(F.col("header")) == expected)
         matches = cond if matches is None else matches | cond
-    bad = headers.filter(~F.coalesce(matches, F.lit(False))).select("file_name").limit(20).collect()
+    bad = headers.filter(~F.coalesce(matches, F.lit(False))).select("file_name").collect()
     if bad:
         raise HeaderMismatch(
             f"header does not match the table, or no table for: {sorted(r.file_name for r in bad)}"
@@ -151,13 +150,10 @@ def _table_rules(table: str) -> tuple[list[tuple[str, Column]], Column]:
     return values, reason
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame, headers_small: bool | None) -> DataFrame:
+def _with_headers(lines: DataFrame, headers: DataFrame, headers_small: bool) -> DataFrame:
     """Data lines (header line excluded) joined to their file's header, split into fields."""
     file_headers_ = headers.select(F.col("file_name").alias("_hdr_file"), "header")
-    if headers_small is None:
-        hinted, _ = bounded_broadcast(file_headers_, MAX_BROADCAST_FILES)
-    else:
-        hinted = F.broadcast(file_headers_) if headers_small else file_headers_
+    hinted = F.broadcast(file_headers_) if headers_small else file_headers_
     data = lines.filter(F.col("line_no") > 1)
     return data.join(hinted, data["file_name"] == hinted["_hdr_file"], "inner").select(
         "file_name", "line_no", "line", "header", F.split(F.col("line"), ",", -1).alias("fields")
@@ -165,14 +161,13 @@ def _with_headers(lines: DataFrame, headers: DataFrame, headers_small: bool | No
 
 
 def parse_table_lines(
-    lines: DataFrame, headers: DataFrame, table: str, headers_small: bool | None = None
+    lines: DataFrame, headers: DataFrame, table: str, headers_small: bool = False
 ) -> ParsedLines:
     """Parse the data lines of every file that loads into ``table``.
 
     ``headers`` comes from :func:`file_headers` (and should have passed
     :func:`check_headers`). Each field binds to the header name at its position.
-    ``headers_small`` says whether the header table may be broadcast; when not
-    known, its size is checked first.
+    ``headers_small`` says that the header table may be broadcast.
     """
     mine = lines.filter(target_table(F.col("file_name")) == table)
     joined = _with_headers(mine, headers.filter(F.col("target_table") == table), headers_small)
@@ -187,7 +182,7 @@ def staged_column(table: str, column: str) -> str:
     return f"{table}__{column}"
 
 
-def parse_all_lines(lines: DataFrame, headers: DataFrame, headers_small: bool | None = None) -> DataFrame:
+def parse_all_lines(lines: DataFrame, headers: DataFrame, headers_small: bool = False) -> DataFrame:
     """Parse every data line of a delivery in one pass over the lines.
 
     One row per data line: ``target_table, file_name, line_no, line, reason``

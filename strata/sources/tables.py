@@ -21,37 +21,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-# Stored bytes per scan task below which an under-split table is spread out.
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total stored size of the files under ``path`` (file-system metadata only)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return int(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength())
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Hash-spread a scan whose files split into fewer tasks than the cluster has cores.
-
-    A table stored as one large row group scans in a single task, and every
-    stage after it would inherit that. A table in many files or row groups
-    already splits into at least as many tasks as there are cores and is
-    returned unchanged, so this never adds a shuffle to a large, well-split scan.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    scan_tasks = df.rdd.getNumPartitions()
-    if scan_tasks >= cores:
-        return df
-    wanted = min(cores, stored_bytes(spark, path) // SPREAD_BYTES_PER_TASK)
-    return df.repartition(int(wanted), *df.columns) if wanted > scan_tasks else df
+def stored_version(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, size and modification time of every file of the raw tables: equal only while nothing was rewritten."""
+    conf = spark._jsc.hadoopConfiguration()
+    found = []
+    for name in RAW_TABLES:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` and project it onto ``schema`` (by name, with casts)."""
     df = spark.read.parquet(path)
-    return spread(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -47,15 +47,6 @@ class TableWrite:
                 self.error, self.seconds, dt.datetime.now(dt.UTC).replace(tzinfo=None))
 
 
-# Separates a table's name from its bucket number in the commit log.
-BUCKET_SEP = "#bucket="
-
-
-def bucket_of(key: str, buckets: int):
-    """Bucket number of a key column: a stable hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the path names."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -140,35 +131,6 @@ class Warehouse:
         return TableWrite(layer, table_name, run_id, path, int(obs.get["rows"]), "ok", None,
                           time.monotonic() - started)
 
-    def write_buckets(
-        self, layer: str, table_name: str, df: DataFrame, key: str, buckets: int, run_id: str
-    ) -> list[TableWrite]:
-        """Write ``df`` into hash buckets of ``key`` as this run's version of those buckets.
-
-        Returns one unpublished record per bucket written; publishing them in one
-        call swaps exactly those buckets, leaving the others on their versions.
-        """
-        path = self.version_path(layer, table_name, run_id)
-        started = time.monotonic()
-        # One task per bucket, so each bucket is written as one file rather than one per task.
-        bucketed = df.withColumn("_bucket", bucket_of(key, buckets))
-        bucketed.repartition(buckets, "_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(path)
-        seconds = time.monotonic() - started
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        written = sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(jpath)
-                         if st.isDirectory() and st.getPath().getName().startswith("_bucket="))
-        return [TableWrite(layer, f"{table_name}{BUCKET_SEP}{b}", run_id, f"{path}/_bucket={b}", None, "ok", None,
-                           seconds) for b in written]
-
-    def read_buckets(self, layer: str, table_name: str, only: list[int] | None = None) -> DataFrame | None:
-        """The published version of every bucket of a bucketed table (or of the ``only`` buckets)."""
-        prefix = f"{table_name}{BUCKET_SEP}"
-        paths = [w.path for (lay, name), w in sorted(self.committed().items())
-                 if lay == layer and name.startswith(prefix)
-                 and (only is None or int(name[len(prefix):]) in only)]
-        return self.spark.read.parquet(*paths) if paths else None
-
     def read(self, layer: str, table_name: str) -> DataFrame:
         found = self.committed().get((layer, table_name))
         if found is None:
@@ -203,7 +165,7 @@ class Warehouse:
             try:
                 written = self.write(layer, name, build(), run_id)
             except Exception as exc:
-                failed = TableWrite(layer, name, run_id, None, None, "failed", f"{type(exc).__name__}: {exc}"[:2000],
+                failed = TableWrite(layer, name, run_id, None, None, "failed", f"{type(exc).__name__}: {exc}",
                                     time.monotonic() - started)
                 self.publish([failed])
                 raise

@@ -8,7 +8,9 @@ write and the checkpoint commit) overwrites its own folders, so the sink is
 idempotent; the checkpoint makes a restart resume after the last committed batch.
 
 Headers seen in earlier batches are kept in ``<out>/headers`` so a file whose
-header and data lines arrive in different batches still parses.
+header and data lines arrive in different batches still parses. Data lines that
+arrive before their header wait in ``<out>/waiting`` and are parsed in the batch that
+brings it.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from strata.plans.settings import LOAD_TS
 from strata.plans.loads import accepted_rows_sql
@@ -30,6 +33,11 @@ from strata.sources.warehouse import path_exists
 from strata.streaming import stream_parquet
 
 SALES_TABLE = "crm_sales_details"
+HEADERS = StructType([
+    StructField("file_name", StringType()),
+    StructField("target_table", StringType()),
+    StructField("header", ArrayType(StringType())),
+])
 OUTPUT_COLUMNS = [
     "source_file", "source_line", "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
     "sls_due_dt", "sls_sales", "sls_quantity", "sls_price", "dwh_create_date",
@@ -55,22 +63,36 @@ def cleanse_sales_batch(lines: DataFrame, known_headers: DataFrame | None, load_
     return rows, parsed.rejected, new_headers
 
 
+def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to ``path``; a replayed batch rewrites its own folder."""
+    if not path_exists(spark, path):
+        return None
+    stored = StructType([*schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(stored).parquet(path).filter(F.col("batch_id") < batch_id)
+
+
 def start_sales_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the ingest query over a stream of delivered lines."""
     spark = lines.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        headers_path = f"{out_dir}/headers"
-        known = None
-        if path_exists(spark, headers_path):
-            # Only earlier batches: a replayed batch rewrites its own folder.
-            known = spark.read.parquet(headers_path).filter(F.col("batch_id") < batch_id)
+        headers_path, waiting_path = f"{out_dir}/headers", f"{out_dir}/waiting"
+        known = _earlier(spark, headers_path, HEADERS, batch_id)
+        waiting = _earlier(spark, waiting_path, SOURCE_LINES, batch_id)
+        arrived = batch.persist()
+        here = batch.filter(F.col("line_no") == 1).select("file_name").distinct()
+        if waiting is not None:
+            batch = batch.unionByName(waiting.select(*batch.columns).join(here, "file_name", "left_semi"))
+        seen = here if known is None else here.unionByName(known.select("file_name"))
+        sales = batch.filter(target_table(F.col("file_name")) == SALES_TABLE)
+        sales.join(seen, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting_path}/batch_id={batch_id}")
         rows, rejects, new_headers = cleanse_sales_batch(batch, known)
         rows.write.mode("overwrite").parquet(f"{out_dir}/sales/batch_id={batch_id}")
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
         new_headers.select("file_name", "target_table", "header").write.mode("overwrite").parquet(
             f"{headers_path}/batch_id={batch_id}"
         )
+        arrived.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

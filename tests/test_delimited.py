@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, TimestampNTZType
 
 from strata.schemas import SOURCE_LINES
-from strata.sources.delimited import HeaderMismatch, delivery_report, parse_delivery, rejected_delivery_lines
+from strata.sources.delimited import HeaderMismatch, delivery_report, parse_delivery, rejected_delivery_lines, typed_value
 
 T0 = dt.datetime(2026, 1, 2, 1, 0, 0)
 
@@ -122,3 +124,11 @@ def test_reloading_a_delivery_with_the_same_run_gives_the_same_tables(spark, dat
     report_b = sorted(tuple(r) for r in load_delivery(again, lines, "r1").collect())
     assert report_a == report_b
     assert again.read("bronze", "crm_sales_details").count() == first.read("bronze", "crm_sales_details").count()
+
+
+def test_seconds_and_line_ends_are_strict(spark):
+    values = ["2025-01-01 00:00:59", "2025-01-01 00:00:60", "2025-01-01 00:00:00\r"]
+    rows = spark.createDataFrame([(v,) for v in values], "t string")
+    assert [r[0] for r in rows.select(typed_value(F.col("t"), TimestampNTZType())[1]).collect()] == [True, False, False]
+    rows = spark.createDataFrame([("-12",), ("12\r",), ("12\n",)], "t string")
+    assert [r[0] for r in rows.select(typed_value(F.col("t"), IntegerType())[1]).collect()] == [True, False, False]

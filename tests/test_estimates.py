@@ -55,7 +55,7 @@ def test_forecast_recovers_a_trend_with_seasonality(spark):
         month = dt.date(start.year + (t // 12), t % 12 + 1, 1)
         rows.append((month, int(round((1000 + 10 * t) * season[t % 12] / (sum(season) / 12)))))
     monthly = spark.createDataFrame(rows, "order_month date, total_sales long")
-    got = forecast_from_model(fit_monthly_model(monthly), 12).collect()
+    got = forecast_from_model(fit_monthly_model(monthly), dt.date(2024, 1, 1)).collect()
     assert [r.order_month for r in got] == [dt.date(2024, m, 1) for m in range(1, 13)]
     for r in got:
         t = 48 + r.order_month.month - 1
@@ -69,7 +69,7 @@ def test_forecast_on_held_out_year_beats_flat_mean(spark, data_dir):
     train = fact.filter(F.col("order_date") < F.lit(dt.date(2025, 1, 1)))
     actual = {r.order_month: r.total_sales for r in monthly_trend_of(
         fact.filter(F.col("order_date") >= F.lit(dt.date(2025, 1, 1)))).collect()}
-    predicted = {r.order_month: r.forecast_sales for r in forecast_monthly_sales(train).collect()}
+    predicted = {r.order_month: r.forecast_sales for r in forecast_monthly_sales(train, as_of=dt.date(2025, 1, 1)).collect()}
     flat = train.filter(F.col("order_date") >= F.lit(dt.date(2024, 1, 1))).agg(F.sum("sales_amount")).first()[0] / 12
     months = sorted(set(actual) & set(predicted))
     assert len(months) == 12

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.functions import band, decode, iavg, idiv, int_to_date, months, percent_text, years
+from strata.functions import band, decode, iavg, idiv, int_to_date, months, percent_text, round_half_away_div, years
 
 
 def test_idiv_truncates_toward_zero_and_nulls_division_by_zero(spark):
@@ -65,3 +65,9 @@ def test_strict_int_dates_fail_on_impossible_values(spark):
     bad = spark.createDataFrame([(20230230,)], "v int")
     with pytest.raises(Exception, match="impossible"):
         bad.select(int_to_date("v", strict=True)).collect()
+
+
+def test_rounded_division_beyond_64_bits(spark):
+    by_ten = lambda n: round_half_away_div(F.lit(str(n)).cast("decimal(38,0)"), F.lit(10))
+    row = spark.range(1).select(by_ten(10**30 + 5).alias("up"), by_ten(-(10**30) - 5).alias("down")).first()
+    assert (int(row.up), int(row.down)) == (10**29 + 1, -(10**29) - 1)

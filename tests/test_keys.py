@@ -39,8 +39,8 @@ def test_keep_latest_pre_limits_before_the_shuffle(spark):
 def test_lookup_join_broadcast_and_shuffle_paths_agree(spark):
     fact = spark.createDataFrame([(1, 10), (2, 20), (None, 30), (9, 40), (1, 50)], "k int, v int")
     dim = spark.createDataFrame([(1, "one"), (2, "two"), (2, "deux")], "dk int, name string")
-    small = lookup_join(fact, dim, "k", "dk")
-    large = lookup_join(fact, dim, "k", "dk", max_broadcast_rows=0)
+    small = lookup_join(fact, F.broadcast(dim), "k", "dk")
+    large = lookup_join(fact, dim.hint("merge"), "k", "dk")
     expected = [(1, 10, "one"), (1, 50, "one"), (2, 20, "deux"), (2, 20, "two"), (9, 40, None), (None, 30, None)]
     for out in (small, large):
         assert sorted([(r.k, r.v, r.name) for r in out.collect()], key=_row_key) == sorted(expected, key=_row_key)
@@ -55,7 +55,7 @@ def _row_key(r):
 def test_shuffle_lookup_spreads_null_keys_and_keeps_them_unmatched(spark):
     fact = spark.createDataFrame([("a", 1), (None, 2), (None, 3), ("zz", 4)], "k string, v int")
     dim = spark.createDataFrame([("a", 5)], "dk string, x int")
-    out = lookup_join(fact, dim, "k", "dk", max_broadcast_rows=0)
+    out = lookup_join(fact, dim.hint("merge"), "k", "dk")
     assert sorted((r.v, r.k, r.x) for r in out.collect()) == [(1, "a", 5), (2, None, None), (3, None, None),
                                                                (4, "zz", None)]
     initial = out._jdf.queryExecution().sparkPlan().toString()

@@ -8,13 +8,14 @@ from strata.plans.merges import (
     append_product_history,
     merge_customers,
     new_versions,
-    store_customers,
     upsert_customers,
 )
-from strata.plans.silver import cleanse_customers, cleanse_products
-from strata.schemas import CRM_CUST_INFO, CRM_PRD_INFO
-from strata.sources.tables import read_raw, read_source_lines
+from strata.plans.loads import refresh_gold, refresh_warehouse
+from strata.plans.silver import SilverTables, cleanse_customers, cleanse_products
+from strata.schemas import CRM_CUST_INFO, CRM_PRD_INFO, RAW_TABLES, SOURCE_LINES
+from strata.sources.tables import RawTables, read_raw, read_source_lines
 from strata.sources.warehouse import Warehouse
+from tests.rawdata import CLEAN, write_source
 
 D = dt.date
 TS = dt.datetime
@@ -60,7 +61,7 @@ def test_applying_a_delivery_twice_changes_nothing(spark, data_dir, scratch):
     source = f"{data_dir}/sf0.01"
     lines = read_source_lines(spark, source)
     wh = Warehouse(spark, scratch)
-    store_customers(wh, cleanse_customers(read_raw(spark, source, "crm_cust_info")), "seed")
+    wh.run_step("silver", {"crm_cust_info": lambda: cleanse_customers(read_raw(spark, source, "crm_cust_info"))}, "seed")
     wh.run_step("bronze", {"crm_prd_info": lambda: read_raw(spark, source, "crm_prd_info")}, "seed")
     once_c = _rows(upsert_customers(wh, lines, "d1"))
     once_p = _rows(append_product_history(wh, lines, "d1"))
@@ -71,18 +72,15 @@ def test_applying_a_delivery_twice_changes_nothing(spark, data_dir, scratch):
     assert wh.read("quarantine", "crm_cust_info").count() >= 0
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    # Customer rows are made up for the test.
-    stored = [(i, f"K{i}", "A", "B", "S", "F", D(2024, 1, 1)) for i in range(1, 201)]
-    store_customers(wh, cleanse_customers(spark.createDataFrame(stored, CRM_CUST_INFO)), "seed", buckets=16)
-    before = {name: w.path for (layer, name), w in wh.committed().items()}
+def test_upsert_after_a_refresh_reaches_gold(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    refresh_warehouse(wh, RawTables.from_dir(spark, write_source(spark, f"{scratch}/raw", CLEAN)), "refresh")
+    # The delivered customer is made up for the test.
     header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"
-    delivery = spark.createDataFrame([("crm/cust_info_0001.csv", TS(2026, 1, 2), 1, header),
-                                      ("crm/cust_info_0001.csv", TS(2026, 1, 2), 2, "7,K7,A,New,M,F,2025-06-01")],
-                                     "file_name string, delivered_at timestamp_ntz, line_no long, line string")
-    table = {r.cst_id: r.cst_lastname for r in upsert_customers(wh, delivery, "d1", buckets=16).collect()}
-    assert len(table) == 200 and table[7] == "New"
-    after = {name: w.path for (layer, name), w in wh.committed().items()}
-    changed = [n for n in after if n.startswith("crm_cust_info#") and after[n] != before.get(n)]
-    assert len(changed) == 1
+    lines = [(1, header), (2, "11000,CU0000011000,Ann,New,M,F,2025-06-01"), (3, "7,K7,Di,Fox,M,F,2025-06-01")]
+    delivery = spark.createDataFrame([("crm/cust_info_0001.csv", TS(2026, 1, 2), *x) for x in lines], SOURCE_LINES)
+    upsert_customers(wh, delivery, "delivery")
+    silver = SilverTables(**{name: wh.read("silver", name) for name in RAW_TABLES})
+    refresh_gold(wh, silver, "gold")
+    found = {r.customer_id: r.last_name for r in wh.read("gold", "dim_customers").collect()}
+    assert found == {7: "Fox", 11000: "New", 11001: "Ng"}

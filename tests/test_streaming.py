@@ -98,3 +98,20 @@ def test_monthly_trend_stream_counts_late_lines_once(spark, data_dir, tmp_path):
                                   star.products, star.customers)
     assert _rows(current_trend(spark, out)) == _rows(monthly_trend_of(batch_fact))
     assert current_trend(spark, out).filter(F.col("total_sales").isNull()).count() == 0
+
+
+def test_lines_that_arrive_before_their_header_are_kept(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Order lines are made up for the test.
+    name = "crm/sales_details_0001.csv"
+    data = [(name, T0, n, f"SO{n},P1,11000,20250901,20250906,20250913,30,3,10") for n in (2, 3)]
+
+    def run(part, rows):
+        _drop(spark, landing, part, rows, SOURCE_LINES)
+        start_sales_ingest(stream_parquet(spark, landing, SOURCE_LINES, files_per_batch=1), out, ckpt).awaitTermination()
+        return ingested_sales(spark, out).count()
+
+    assert run("a", data[:1]) == 0
+    assert run("b", [(name, T0, 1, HEADER)]) == 1
+    _uncommit_last_batch(ckpt)
+    assert run("c", data[1:]) == 2
