@@ -247,7 +247,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     id counts as larger than all others.
     """
     parts = shuffle_partitions(docs.sparkSession)
-    blocks, buckets = 2 * parts, parts
+    # A block sends a message to every bucket, so fewer, larger buckets keep messages few on large clusters.
+    blocks, buckets = 2 * parts, max(1, parts // 2)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
     dealt = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("block")
 
