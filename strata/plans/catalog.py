@@ -12,6 +12,7 @@ from strata.plans import (
     exploration,
     forecast,
     gold,
+    insights,
     loads,
     merges,
     profile,
@@ -25,9 +26,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def _public_queries() -> dict[str, Query]:
-    modules = [silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
+    modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
                sales_ingest, monthly_trend]
     names = {
+        insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
+                   "late_order_report"],
         silver: ["silver_customers", "silver_products", "silver_sales", "silver_demographics", "silver_locations",
                  "silver_categories"],
         gold: ["dim_customers", "dim_products", "fact_sales"],

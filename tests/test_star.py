@@ -6,9 +6,10 @@ import datetime as dt
 
 from tests.rawdata import write_source
 
-from strata.plans import analytics, exploration, quality, reports
+from strata.plans import analytics, exploration, insights, quality, reports
 from strata.plans.forecast import forecast_monthly_sales
 from strata.plans.gold import star_schema
+from strata.schemas import RAW_TABLES
 
 D, TS = dt.date, dt.datetime
 
@@ -84,3 +85,16 @@ def test_a_line_from_the_future_does_not_move_the_forecast(spark, tmp_path):
     source = write_source(spark, str(tmp_path / "raw"), RAW | {"crm_sales_details": [*RAW["crm_sales_details"], late]})
     found = forecast_monthly_sales(star_schema(spark, source).sales, as_of=D(2026, 1, 15)).collect()
     assert [r.order_month for r in found] == [D(2026, m, 1) for m in range(1, 13)]
+
+
+def test_deliveries_by_hand(spark, tmp_path):
+    source = write_source(spark, str(tmp_path / "raw"), RAW)
+    early, later = TS(2024, 1, 8), TS(2025, 1, 8)
+    first, second, third = RAW["crm_sales_details"][0], RAW["crm_sales_details"][1], RAW["crm_sales_details"][3]
+    sent = [("f1", early, 2, *first), ("f2", later, 2, *third), ("f2", later, 3, *second), ("f2", later, 4, None, *second[1:])]
+    schema = "file_name string, delivered_at timestamp_ntz, line_no long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in RAW_TABLES["crm_sales_details"].fields)
+    spark.createDataFrame(sent, schema).write.parquet(f"{source}/crm_sales_deliveries.parquet")
+    assert _rows(insights.delivery_reconciliation(spark, source)) == [
+        ("f1", early, 1, 0, 1, 0, 0, 0, 0, 10_000_000, 10_000_010), ("f2", later, 3, 0, 1, 0, 0, 1, 1, 17, 10_000_017)]
+    assert _rows(insights.late_order_report(spark, source)) == [("f2", later, "SO1", D(2024, 1, 5), 1, 366, True)]
