@@ -9,8 +9,12 @@ Commands:
   ``--source`` from the warehouse's own bronze tables; rerun with the same run id
   to resume a stopped refresh. ``--as-of DATE`` and ``--load-time TIME`` (ISO format,
   by default now) set the reporting date and the load time stamped on the rows.
+* ``deliver --landing DIR --warehouse DIR``: add a delivery folder to a refreshed
+  warehouse with bronze tables, publish silver, gold and reports together and run the
+  quality checks; takes ``--as-of`` and ``--load-time`` too.
 * ``query NAME --source DIR [--output PATH]``: run one named query over raw
-  tables; print it, or write it as Parquet to ``PATH``.
+  tables, or over the published tables if ``DIR`` is a warehouse; print it, or write
+  it as Parquet to ``PATH``.
 
 The session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); ``spark.checkpoint.dir`` must name a shared folder.
@@ -25,7 +29,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans.catalog import QUERIES
+from strata.plans.delivery import apply_delivery
 from strata.plans.loads import bronze_tables, load_delivery_folder, refresh_warehouse
+from strata.sources.delivery_files import read_delivery_files
 from strata.sources.tables import RawTables
 from strata.sources.warehouse import Warehouse, summary
 
@@ -41,8 +47,12 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--source", default=None)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--run-id", default=None)
-    refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
-    refresh.add_argument("--load-time", type=dt.datetime.fromisoformat, default=None)
+    deliver = sub.add_parser("deliver", help="bring a warehouse up to date with a delivery")
+    deliver.add_argument("--landing", required=True)
+    deliver.add_argument("--warehouse", required=True)
+    for dated in (refresh, deliver):
+        dated.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
+        dated.add_argument("--load-time", type=dt.datetime.fromisoformat, default=None)
     query = sub.add_parser("query", help="run one named query")
     query.add_argument("name", choices=sorted(QUERIES))
     query.add_argument("--source", required=True)
@@ -71,6 +81,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         writes = refresh_warehouse(warehouse, raw, args.run_id or Warehouse.new_run_id(),
                                    args.as_of or now.date(), args.load_time or now)
         show_all(summary(spark, writes))
+    elif args.command == "deliver":
+        lines = read_delivery_files(spark, args.landing)
+        show_all(apply_delivery(Warehouse(spark, args.warehouse), lines, args.as_of, args.load_time))
     else:
         result = QUERIES[args.name](spark, args.source)
         if args.output:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import (
     analytics,
+    delivery,
     estimates,
     exploration,
     forecast,
@@ -27,7 +28,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
-               sales_ingest, monthly_trend]
+               delivery, sales_ingest, monthly_trend]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -48,7 +49,8 @@ def _public_queries() -> dict[str, Query]:
         + ["dq_customer_id_unique", "dq_product_number_unique", "dq_repeated_sales_lines", "quality_summary"],
         estimates: ["approx_order_count", "approx_monthly_customers", "order_value_quantiles"],
         forecast: ["monthly_sales_forecast"],
-        merges: ["customer_upsert", "product_history_merge"],
+        merges: ["customer_upsert", "product_history_merge", "customer_history"],
+        delivery: ["delivery_refresh"],
         loads: ["load_bronze", "rejected_lines", "load_silver", "build_gold", "warehouse_refresh", "load_audit"],
         sales_ingest: ["sales_stream_ingest"],
         monthly_trend: ["monthly_trend_stream"],

@@ -13,7 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.gold import Star, build_dim_customers, build_dim_products, build_fact_sales, star_sql
+from strata.plans.gold import (
+    Star,
+    build_dim_customers,
+    build_dim_products,
+    build_fact_sales,
+    published_silver,
+    published_star,
+    star_sql,
+)
 from strata.plans.reports import customer_report, product_report
 from strata.plans.settings import AS_OF, LOAD_TS
 from strata.plans.silver import SilverTables
@@ -45,25 +53,32 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFr
     the quarantine and the per-file report then read only their partitions. The
     bronze tables are replaced together (one commit) with the quarantine.
     """
-    spark = warehouse.spark
+    headers, staged = stage_delivery(warehouse, lines, run_id)
+    builders = {table: (lambda t=table: accepted_rows(staged, t)) for table in RAW_TABLES}
+    builders["rejected_lines"] = lambda: quarantined_lines(staged)
+    warehouse.run_step("bronze", builders, run_id, together=True)
+    return report_of_parsed(headers, staged)
+
+
+def stage_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every line of a delivery once and store the parse by target table: ``(file headers, parsed lines)``."""
     headers, small = collect_headers(file_headers(lines))
     check_headers(headers)
     staging = f"{warehouse.root}/staging/run={run_id}"
     parsed = parse_all_lines(lines, headers, small)
     parsed.write.mode("overwrite").partitionBy("target_table").parquet(staging)
     # The known schema also reads a delivery of headers only, which stages no file.
-    staged = spark.read.schema(parsed.schema).parquet(staging)
+    return headers, warehouse.spark.read.schema(parsed.schema).parquet(staging)
 
-    def bronze(table: str) -> DataFrame:
-        rows = staged.filter((F.col("target_table") == table) & F.col("reason").isNull())
-        return rows.select(*[F.col(staged_column(table, c)).alias(c) for c in RAW_TABLES[table].fieldNames()])
 
-    builders = {table: (lambda t=table: bronze(t)) for table in RAW_TABLES}
-    builders["rejected_lines"] = lambda: staged.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason"
-    )
-    warehouse.run_step("bronze", builders, run_id, together=True)
-    return report_of_parsed(headers, staged)
+def accepted_rows(staged: DataFrame, table: str) -> DataFrame:
+    """The staged lines that became rows of ``table``."""
+    rows = staged.filter((F.col("target_table") == table) & F.col("reason").isNull())
+    return rows.select(*[F.col(staged_column(table, c)).alias(c) for c in RAW_TABLES[table].fieldNames()])
+
+
+def quarantined_lines(staged: DataFrame) -> DataFrame:
+    return staged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def load_delivery_folder(warehouse: Warehouse, root: str, run_id: str) -> DataFrame:
@@ -93,8 +108,7 @@ def refresh_silver(
 
 
 def silver_of_run(warehouse: Warehouse, run_id: str) -> SilverTables:
-    done = warehouse.committed(run_id)
-    return SilverTables(**{t: warehouse.spark.read.parquet(done[("silver", t)].path) for t in RAW_TABLES})
+    return published_silver(warehouse.snapshot(run_id))
 
 
 def refresh_gold(warehouse: Warehouse, silver: SilverTables, run_id: str) -> list[TableWrite]:
@@ -114,9 +128,7 @@ def refresh_gold(warehouse: Warehouse, silver: SilverTables, run_id: str) -> lis
 
 
 def star_of_run(warehouse: Warehouse, run_id: str) -> Star:
-    done = warehouse.committed(run_id)
-    read = {t: warehouse.spark.read.parquet(done[("gold", t)].path) for t in GOLD_TABLES}
-    return Star(read["dim_customers"], read["dim_products"], read["fact_sales"], warehouse.root)
+    return published_star(warehouse.snapshot(run_id), warehouse.root)
 
 
 def refresh_reports(warehouse: Warehouse, star: Star, run_id: str, as_of: dt.date = AS_OF) -> list[TableWrite]:

@@ -7,15 +7,18 @@
   whole tables.
 * Product history: delivered versions not already stored are appended, and the
   validity ranges of the affected product keys are re-derived.
+* Customer history: every record of a customer is kept, with the period in which it
+  was the newest.
 
-Both merges are idempotent: applying the same delivery again changes nothing.
+All merges are idempotent: applying the same delivery again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from strata.plans.loads import accepted_rows_sql
 from strata.plans.settings import LOAD_TS
@@ -34,6 +37,9 @@ from strata.sources.tables import read_raw, read_source_lines
 from strata.sources.warehouse import Warehouse
 
 CUSTOMER_KEYS = ["cst_id"]
+HISTORY_COLUMNS = [
+    "cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "valid_from",
+]
 
 
 def merge_customers(stored: DataFrame, delivered_raw: DataFrame, load_ts: dt.datetime = LOAD_TS) -> DataFrame:
@@ -95,6 +101,39 @@ def append_product_history(warehouse: Warehouse, lines: DataFrame, run_id: str)
     return warehouse.read("silver", "crm_prd_info")
 
 
+def customer_versions(records: DataFrame) -> DataFrame:
+    """One row per customer and ``valid_from``, valid until the day before the customer's next one.
+
+    A NULL ``valid_from`` comes before all dates. Of several records of one day the one that sorts
+    first is kept whole, so the result doesn't depend on the order in which records arrive.
+    """
+    keys = ["cst_id", "valid_from"]
+    kept = [c for c in HISTORY_COLUMNS if c not in keys]
+    one = records.groupBy(*keys).agg(F.min(F.struct(*kept)).alias("record")).select(*keys, "record.*")
+    following = F.lead("valid_from").over(Window.partitionBy("cst_id").orderBy(F.col("valid_from").asc_nulls_first()))
+    return one.select(*HISTORY_COLUMNS, F.date_sub(following, 1).alias("valid_to"))
+
+
+def history_records(raw: DataFrame) -> DataFrame:
+    """Cleansed customer records, dated by their creation."""
+    return customer_columns(raw).withColumnRenamed("cst_create_date", "valid_from").select(*HISTORY_COLUMNS)
+
+
+def extend_customer_history(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
+    """Merge a delivery's customer files into the warehouse's stored customer history.
+
+    A record that arrives late splits the period into which it falls. Rejected lines go to the quarantine.
+    """
+    parsed = parse_delivery(lines, ["crm_cust_info"])["crm_cust_info"]
+    stored = warehouse.read("silver", "customer_history").select(*HISTORY_COLUMNS)
+    merged = customer_versions(stored.unionByName(history_records(parsed.rows())))
+    warehouse.run_together({
+        ("quarantine", "customer_history"): lambda read: parsed.rejected,
+        ("silver", "customer_history"): lambda read: merged,
+    }, run_id)
+    return warehouse.read("silver", "customer_history")
+
+
 # Query entry points: seed a fresh warehouse from the raw tables, then merge the
 # delivered lines into it.
 
@@ -114,6 +153,13 @@ def product_history_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return append_product_history(warehouse, read_source_lines(spark, source_dir), Warehouse.new_run_id())
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    first = customer_versions(history_records(read_raw(spark, source_dir, "crm_cust_info")))
+    warehouse.run_step("silver", {"customer_history": lambda: first}, Warehouse.new_run_id())
+    return extend_customer_history(warehouse, read_source_lines(spark, source_dir), Warehouse.new_run_id())
+
+
 # Reference SQL (DuckDB): silver cleansing applied to the union of stored and delivered rows.
 _CUSTOMER_UNION = f"(SELECT * FROM crm_cust_info UNION ALL {accepted_rows_sql('crm_cust_info')})"
 CUSTOMER_UPSERT_SQL = (
@@ -128,3 +174,22 @@ _PRODUCT_UNION = (
 PRODUCT_HISTORY_MERGE_SQL = (
     f"WITH {silver_ctes_sql(crm_prd_info=_PRODUCT_UNION)} SELECT * FROM silver_crm_prd_info"
 )
+CUSTOMER_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT CAST(cst_id AS BIGINT) AS cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname,
+         trim(cst_lastname, ' ') AS cst_lastname,
+         CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+           AS cst_marital_status,
+         CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END AS cst_gndr,
+         CAST(cst_create_date AS DATE) AS valid_from
+  FROM {_CUSTOMER_UNION} WHERE cst_id IS NOT NULL
+),
+first_of_day AS (
+  SELECT * FROM records QUALIFY row_number() OVER (
+    PARTITION BY cst_id, valid_from
+    ORDER BY cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST, cst_marital_status, cst_gndr
+  ) = 1
+)
+SELECT *, CAST(lead(valid_from) OVER (PARTITION BY cst_id ORDER BY valid_from NULLS FIRST) - 1 AS DATE) AS valid_to
+FROM first_of_day
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.schemas import RAW_TABLES, SOURCE_LINES
+from strata.sources.warehouse import Warehouse, is_warehouse
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -41,7 +42,9 @@ def read_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One of the six raw tables, typed as declared."""
+    """One of the six raw tables, typed as declared; of a warehouse, the published bronze table."""
+    if is_warehouse(spark, source_dir):
+        return Warehouse(spark, source_dir).read("bronze", name)
     return read_typed(spark, table_path(source_dir, name), RAW_TABLES[name])
 
 

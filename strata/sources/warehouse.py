@@ -9,7 +9,8 @@ A write never touches a published version: each run writes its own version
 folder, then appends one commit record per table (several tables that must
 appear together share one record file, written by one task). Readers resolve a
 table to the newest successful commit, so they see the old or the new version,
-never a partial one. A run stopped part way is resumed by running again with the
+never a partial one. A version may extend the one before: its commit then names
+the earlier folders too, and only the new rows are written. One run writes at a time. A run stopped part way is resumed by running again with the
 same ``run_id``: tables already committed by that run are reused, the rest are
 rewritten from scratch into their (unpublished) run folders.
 """
@@ -19,31 +20,35 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = (
-    "layer string, table_name string, run_id string, path string, row_count bigint, "
+    "layer string, table_name string, run_id string, paths array<string>, row_count bigint, "
     "status string, error string, seconds double, committed_at timestamp_ntz"
 )
 
 
+#: Gives the table of a layer and name.
+Reader = Callable[[str, str], DataFrame]
+
+
 @dataclass(frozen=True)
 class TableWrite:
     layer: str
     table_name: str
     run_id: str
-    path: str | None
+    paths: tuple[str, ...]
     row_count: int | None
     status: str
     error: str | None
     seconds: float
 
     def record(self) -> tuple:
-        return (self.layer, self.table_name, self.run_id, self.path, self.row_count, self.status,
+        return (self.layer, self.table_name, self.run_id, list(self.paths), self.row_count, self.status,
                 self.error, self.seconds, dt.datetime.now(dt.UTC).replace(tzinfo=None))
 
 
@@ -53,6 +58,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def is_warehouse(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is the root of a warehouse with published tables."""
+    return path_exists(spark, f"{path.rstrip('/')}/_commits")
+
+
 class Warehouse:
     """Versioned Parquet tables under ``root`` with a commit log."""
 
@@ -91,7 +101,7 @@ class Warehouse:
         for r in latest.collect():
             c = r["c"]
             out[(r["layer"], r["table_name"])] = TableWrite(
-                r["layer"], r["table_name"], c["run_id"], c["path"], c["row_count"], c["status"], c["error"],
+                r["layer"], r["table_name"], c["run_id"], tuple(c["paths"]), c["row_count"], c["status"], c["error"],
                 c["seconds"],
             )
         if run_id is not None:
@@ -128,14 +138,58 @@ class Warehouse:
         started = time.monotonic()
         obs = Observation(f"{layer}.{table_name}.{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        return TableWrite(layer, table_name, run_id, path, int(obs.get["rows"]), "ok", None,
+        return TableWrite(layer, table_name, run_id, (path,), int(obs.get["rows"]), "ok", None,
                           time.monotonic() - started)
 
     def read(self, layer: str, table_name: str) -> DataFrame:
-        found = self.committed().get((layer, table_name))
-        if found is None:
-            raise KeyError(f"no published version of {layer}.{table_name} under {self.root}")
-        return self.spark.read.parquet(found.path)
+        return self.snapshot()(layer, table_name)
+
+    def snapshot(self, run_id: str | None = None) -> Reader:
+        """A reader of the tables as published now (or by ``run_id``); later commits don't change what it reads."""
+        return self._reader(self.committed(run_id))
+
+    def _reader(self, found: dict[tuple[str, str], TableWrite]) -> Reader:
+        def read(layer: str, table_name: str) -> DataFrame:
+            if (layer, table_name) not in found:
+                raise KeyError(f"no published version of {layer}.{table_name} under {self.root}")
+            return self.spark.read.parquet(*found[(layer, table_name)].paths)
+
+        return read
+
+    def _attempt(self, layer: str, name: str, build: Callable[[], DataFrame], run_id: str) -> TableWrite:
+        """Write one table; a failure is recorded with its error and raised."""
+        started = time.monotonic()
+        try:
+            return self.write(layer, name, build(), run_id)
+        except Exception as exc:
+            self.publish([TableWrite(layer, name, run_id, (), None, "failed", f"{type(exc).__name__}: {exc}",
+                                     time.monotonic() - started)])
+            raise
+
+    def run_together(
+        self,
+        tables: dict[tuple[str, str], Callable[[Reader], DataFrame]],
+        run_id: str,
+        extended: Collection[tuple[str, str]] = (),
+    ) -> list[TableWrite]:
+        """Write tables of several layers in order and publish all of them by one commit.
+
+        Each builder gets a reader of the tables that this call wrote before it. Builders of tables in
+        ``extended`` return only new rows, which are added to the published version. A run that already
+        published its tables writes nothing; one that was stopped starts afresh.
+        """
+        done = self.committed(run_id)
+        if all(key in done for key in tables):
+            return [done[key] for key in tables]
+        published, written = self.committed(), {}
+        for key, build in tables.items():
+            write = self._attempt(*key, lambda: build(self._reader(written)), run_id)
+            if key in extended and key in published:
+                before = published[key]
+                write = replace(write, paths=before.paths + write.paths, row_count=before.row_count + write.row_count)
+            written[key] = write
+        self.publish(list(written.values()))
+        return list(written.values())
 
     def run_step(
         self,
@@ -161,14 +215,7 @@ class Warehouse:
             if not together and (layer, name) in done:
                 results.append(done[(layer, name)])
                 continue
-            started = time.monotonic()
-            try:
-                written = self.write(layer, name, build(), run_id)
-            except Exception as exc:
-                failed = TableWrite(layer, name, run_id, None, None, "failed", f"{type(exc).__name__}: {exc}",
-                                    time.monotonic() - started)
-                self.publish([failed])
-                raise
+            written = self._attempt(layer, name, build, run_id)
             if together:
                 pending.append(written)
             else:
