@@ -77,9 +77,8 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.8, sharpness:
     return ranked.select("doc_id", "weight", (F.col("place") <= round(share * drawn.count())).alias("kept"))
 
 
-def document_resampling(spark: SparkSession, source_dir: str, max_labels: int = 20000) -> DataFrame:
-    """Documents drawn towards those labelled as good, of which at most ``max_labels`` form the target."""
+def document_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents drawn towards all those labelled as good."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    good = table(spark, source_dir, "labels").where("quality = 1").select("doc_id")
-    good = good.orderBy(F.xxhash64("doc_id")).limit(max_labels)
-    return resample(docs, docs.join(F.broadcast(good), "doc_id"))
+    good = table(spark, source_dir, "labels").where("quality = 1")
+    return resample(docs, docs.join(good, "doc_id", "left_semi"))
