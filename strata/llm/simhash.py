@@ -135,13 +135,11 @@ def first_of_each_class(docs: DataFrame, **options) -> DataFrame:
 
     Of rows that repeat an id, the one with the least text stays. Rows with a NULL id stay.
     """
-    columns = docs.columns
     heads = near_duplicates(docs.where("doc_id IS NOT NULL"), **options)
-    heads = heads.where("doc_id = component_id").select(F.col("doc_id").alias("_head")).distinct()
-    kept = docs.join(heads, docs["doc_id"] == heads["_head"])
-    order = F.struct(*(docs[c] for c in columns))
-    kept = kept.groupBy("_head").agg(F.min(order).alias("_row")).select("_row.*")
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    heads = heads.where("doc_id = component_id").select(F.col("doc_id").alias("head")).distinct()
+    packed = docs.select(F.struct("*").alias("row"))
+    kept = packed.join(heads, packed["row.doc_id"] == heads["head"]).groupBy("head").agg(F.min("row").alias("row"))
+    return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_fingerprint_classes(spark: SparkSession, source_dir: str) -> DataFrame:
