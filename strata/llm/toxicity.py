@@ -146,13 +146,15 @@ def _calibrated(calibration: IsotonicRegressionModel, margins: DataFrame) -> Dat
 
 
 def fit(labelled: DataFrame, rounds: int = 10, depth: int = 3) -> ToxicityModel:
-    """Fit on the rows of ``labelled`` (``text``, ``label`` 1 for toxic, 0 for clean; others are ignored).
+    """Fit on the distinct texts of ``labelled`` (``text``, ``label`` 1 for toxic, 0 for clean; others are ignored).
 
-    Three quarters of them, by a hash of their text, train the lexicon and the trees, the rest
-    the calibration. If one of the classes is missing on either side, the model gives every
-    text the share of toxic rows.
+    A text counts once, however many copies it has, with the label that most of them carry, or
+    as toxic if they are even. Three quarters of the texts, by their hash, train the lexicon and
+    the trees, the rest the calibration. If one of the classes is missing on either side, the
+    model gives every text the share of toxic ones.
     """
-    drawn = labelled.where("label IN (0, 1)").select("text", F.col("label").cast("int").alias("label"))
+    drawn = labelled.where("label IN (0, 1)").groupBy(F.coalesce("text", F.lit("")).alias("text"))
+    drawn = drawn.agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     drawn = settled(drawn.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
     seen = {(r.held, r.label): r["count"] for r in drawn.groupBy("held", "label").count().collect()}
     if len(seen) < 4:

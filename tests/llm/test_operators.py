@@ -195,6 +195,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert one_class.score(scored.select("row.*")).agg(F.max("score")).first()[0] == 0
 
 
+def test_copies_do_not_hide_other_toxic_texts(spark):
+    # Insults are made up for the test.
+    rng = random.Random(6)
+    insults = ["nitwit", "dunderhead", "blockhead"]
+    rows = [(f"{_sentence(rng, 30)} {rng.choice(WORDS if i % 4 else insults)}", int(i % 4 == 0)) for i in range(400)]
+    copies = [(f"{_sentence(rng, 12)} vile", 1)] * 4000
+    model = toxicity.fit(spark.createDataFrame([*rows[:300], *copies], "text string, label int"))
+    scored = model.score(spark.createDataFrame(rows[300:], "text string, label int"))
+    assert all((r.score >= 0.5) == bool(r.label) for r in scored.select("row.label", "score").collect())
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(7)
     noise = lambda: " ".join("%x|" % rng.getrandbits(24) for _ in range(40))
