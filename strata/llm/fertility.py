@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts, settled, table
+from strata.llm.text import map_texts, settled, table, text_digest
 
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -83,7 +83,7 @@ def _measure(model: str) -> Callable[[bytes], tuple]:
 
 
 def measured(docs: DataFrame, model: str | None = None, lang_col: str = "lang") -> DataFrame:
-    """``doc_id``, ``lang`` and the counts and token measures of every text. NULL texts count as empty.
+    """``doc_id``, ``lang``, the text's ``digest`` and the counts and token measures of every text. NULL texts count as empty.
 
     ``model`` is the path of a vocabulary with byte fallback, by default the one in ``TOKENIZER_DIR``.
     ``entropy`` is that of the text's tokens, as a share of the most that so many tokens can have.
@@ -91,8 +91,8 @@ def measured(docs: DataFrame, model: str | None = None, lang_col: str = "lang")
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     columns = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     columns += ", ".join(f"{m} double" for m in MEASURES)
-    plain = docs.select("doc_id", F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), "text")
-    return map_texts(plain, ["doc_id", "lang"], lambda: _measure(path), columns)
+    plain = docs.select("doc_id", F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), "text", text_digest())
+    return map_texts(plain, ["doc_id", "lang", "digest"], lambda: _measure(path), columns)
 
 
 def base_failed() -> Column:
@@ -103,21 +103,22 @@ def judged(docs: DataFrame, width: float = 3.0, least_documents: int = 20, **opt
     """Every document with its measures, ``base_failed`` and ``kept``.
 
     A document is kept if it passes the plain rules and each token measure lies within ``width``
-    quartile distances of the median of its band: the documents of its language and of about its
-    length (a power of two of words) that pass the plain rules. Documents without a language are
-    compared with each other. A band of fewer than ``least_documents`` rejects nothing.
+    quartile distances of the median of its band: the distinct texts of its language and of about
+    its length (a power of two of words) that pass the plain rules. Documents without a language
+    are compared with each other. A band of fewer than ``least_documents`` texts rejects nothing.
     """
     rows = measured(docs, **options).withColumn("base_failed", base_failed())
     rows = settled(rows.withColumn("band", F.length(F.bin("n_words"))))
+    texts = rows.where("NOT base_failed").select("lang", "band", "digest", *MEASURES).dropDuplicates(["lang", "band", "digest"])
     quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    bands = rows.where("NOT base_failed").groupBy("lang", "band").agg(
-        F.count(F.lit(1)).alias("documents"), *(F.percentile_approx(m, quartiles, 10000).alias(f"{m}_q") for m in MEASURES)
+    bands = texts.groupBy("lang", "band").agg(
+        F.count(F.lit(1)).alias("texts"), *(F.percentile_approx(m, quartiles, 10000).alias(f"{m}_q") for m in MEASURES)
     )
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[i] for i in range(3))
         inside &= F.abs(F.col(m) - middle) <= F.greatest(width * (high - low), F.lit(0.02))
-    kept = ~F.col("base_failed") & (inside | (F.col("documents") < least_documents))
+    kept = ~F.col("base_failed") & (inside | (F.col("texts") < least_documents))
     return rows.join(bands, ["lang", "band"], "left").withColumn("kept", kept).select(*rows.columns, "kept")
 
 

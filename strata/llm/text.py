@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -23,6 +23,11 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_digest() -> Column:
+    """A hash of ``text`` that tells copies from other texts. NULL counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+
+
 def map_texts(
     df: DataFrame,
     keep: Sequence[str],

@@ -183,6 +183,15 @@ def test_quality_counts(docs, texts):
         assert not (got[i].base_failed and got[i].kept)
 
 
+def test_copies_do_not_narrow_the_quality_limits(spark):
+    rng = random.Random(9)
+    rows = [(i, _sentence(rng, 100), "en") for i in range(60)]
+    kept = lambda found: {r.doc_id for r in fertility.judged(spark.createDataFrame(found, "doc_id long, text string, lang string")).where("kept").collect()}
+    alone = kept(rows)
+    assert len(alone) > 50
+    assert kept(rows + [(100 + i, rows[min(alone)][1], "en") for i in range(200)]) == alone | set(range(100, 300))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     insults = ["nitwit", "dunderhead", "blockhead"]
