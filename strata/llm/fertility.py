@@ -99,26 +99,50 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def _band_quartiles(texts: DataFrame, least_documents: int) -> DataFrame:
+    """Quartiles of each measure (``<measure>_q``) for every ``lang`` and ``band`` of ``texts``.
+
+    They are those of the first group with ``least_documents`` texts: the band, the band with its
+    neighbours, the language, and last all texts, however few.
+    """
+    lang, band, every = F.col("lang"), F.col("band"), F.lit(-1)
+
+    def group(level: int, of: Column, length: Column) -> Column:
+        return F.struct(F.lit(level).alias("level"), of.alias("of"), length.alias("length"))
+
+    wider = [group(0, lang, band), group(1, lang, band), group(2, lang, every), group(3, F.lit(""), every)]
+    beside = [group(1, lang, band - 1), group(1, lang, band + 1)]
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    groups = settled(
+        texts.select(F.explode(F.array(*wider, *beside)).alias("group"), *MEASURES).groupBy("group").agg(
+            F.count(F.lit(1)).alias("texts"), *(F.percentile_approx(m, quartiles, 10000).alias(f"{m}_q") for m in MEASURES)
+        )
+    )
+    bands = groups.where("group.level = 0").select(F.col("group.of").alias("lang"), F.col("group.length").alias("band"))
+    fitting = bands.select("lang", "band", F.explode(F.array(*wider)).alias("group")).join(groups, "group")
+    fitting = fitting.where((F.col("texts") >= least_documents) | (F.col("group.level") == 3))
+    first = F.min_by(F.struct(*(f"{m}_q" for m in MEASURES)), F.col("group.level")).alias("first")
+    return fitting.groupBy("lang", "band").agg(first).select("lang", "band", "first.*")
+
+
 def judged(docs: DataFrame, width: float = 3.0, least_documents: int = 20, **options) -> DataFrame:
     """Every document with its measures, ``base_failed`` and ``kept``.
 
     A document is kept if it passes the plain rules and each token measure lies within ``width``
     quartile distances of the median of its band: the distinct texts of its language and of about
     its length (a power of two of words) that pass the plain rules. Documents without a language
-    are compared with each other. A band of fewer than ``least_documents`` texts rejects nothing.
+    are compared with each other. A band of fewer than ``least_documents`` texts takes the limits
+    of neighbouring lengths, of its language or of all texts, the first that has enough.
     """
     rows = measured(docs, **options).withColumn("base_failed", base_failed())
     rows = settled(rows.withColumn("band", F.length(F.bin("n_words"))))
     texts = rows.where("NOT base_failed").select("lang", "band", "digest", *MEASURES).dropDuplicates(["lang", "band", "digest"])
-    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    bands = texts.groupBy("lang", "band").agg(
-        F.count(F.lit(1)).alias("texts"), *(F.percentile_approx(m, quartiles, 10000).alias(f"{m}_q") for m in MEASURES)
-    )
     inside = F.lit(True)
     for m in MEASURES:
         low, middle, high = (F.col(f"{m}_q")[i] for i in range(3))
         inside &= F.abs(F.col(m) - middle) <= F.greatest(width * (high - low), F.lit(0.02))
-    kept = ~F.col("base_failed") & (inside | (F.col("texts") < least_documents))
+    bands = _band_quartiles(texts, least_documents)
+    kept = ~F.col("base_failed") & inside
     return rows.join(bands, ["lang", "band"], "left").withColumn("kept", kept).select(*rows.columns, "kept")
 
 

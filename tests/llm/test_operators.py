@@ -192,6 +192,17 @@ def test_copies_do_not_narrow_the_quality_limits(spark):
     assert kept(rows + [(100 + i, rows[min(alone)][1], "en") for i in range(200)]) == alone | set(range(100, 300))
 
 
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(10)
+    junk = lambda n: " ".join("%x|" % rng.getrandbits(40) for _ in range(n))
+    rows = [(i, _sentence(rng, 120), "en") for i in range(60)]
+    clean = [(100, _sentence(rng, 130), "en"), (102, _sentence(rng, 120), "de"), (103, _sentence(rng, 120), None)]
+    bad = [(200, junk(130), "en"), (201, junk(1000), "en"), (202, junk(120), "de"), (203, junk(120), None)]
+    found = _by_id(fertility.judged(spark.createDataFrame(rows + clean + bad, "doc_id long, text string, lang string")))
+    assert not any(found[i].base_failed for i, *_ in clean + bad)
+    assert [found[i].kept for i, *_ in clean + bad] == [True] * 3 + [False] * 4
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     insults = ["nitwit", "dunderhead", "blockhead"]
