@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text import map_texts, settled, table
+from strata.llm.text import map_texts, settled, table, text_digest
 from strata.operators.keys import surrogate_key
 
 BUCKETS = 1 << 16
@@ -33,7 +33,7 @@ def features(text: bytes) -> np.ndarray:
 
 
 def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all texts. Tasks count first, so that only their sums are shuffled."""
+    """How often each bucket occurs in all distinct texts. Tasks count first, so that only their sums are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
@@ -44,13 +44,14 @@ def bucket_counts(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
     counts = np.zeros(BUCKETS)
-    for bucket, n in docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").sum("n").collect():
+    texts = docs.select("text").distinct()
+    for bucket, n in texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").sum("n").collect():
         counts[bucket] = n
     return counts
 
 
 def weigh(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id`` and ``weight``, the mean log ratio of target to raw likelihood over a text's features.
+    """``doc_id``, the text's ``digest`` and ``weight``, the mean log ratio of target to raw likelihood over a text's features.
 
     The mean makes texts of different lengths comparable. NULL and empty texts weigh 0. Buckets
     that a corpus lacks count as half an occurrence.
@@ -61,20 +62,24 @@ def weigh(docs: DataFrame, target: DataFrame) -> DataFrame:
     def make() -> Callable[[bytes], tuple]:
         return lambda text: (float(ratio[found].mean()) if (found := features(text).astype(np.int64)).size else 0.0,)
 
-    return map_texts(docs, ["doc_id"], make, "weight double")
+    return map_texts(docs.select("doc_id", "text", text_digest()), ["doc_id", "digest"], make, "weight double")
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float = 0.8, sharpness: float = 50.0, seed: int = 11) -> DataFrame:
-    """``doc_id``, ``weight`` and ``kept`` of every document: ``share`` of them are drawn without replacement.
+    """``doc_id``, ``weight`` and ``kept`` of every document: ``share`` of the distinct texts are drawn without replacement.
 
-    ``sharpness`` multiplies the weights: 0 draws evenly, large values take the heaviest documents.
-    The noise comes from a hash of the id, so a run can be repeated; rows that repeat an id share it.
+    All copies of a text are kept or none. ``sharpness`` multiplies the weights: 0 draws evenly,
+    large values take the heaviest texts. The noise comes from a hash of the text, so a run can be repeated.
     """
-    uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = weigh(docs, target).withColumn("key", sharpness * F.col("weight") - F.log(-F.log(uniform)))
-    drawn = settled(drawn)
-    ranked = surrogate_key(drawn, [F.desc("key"), F.asc("doc_id")], "place")
-    return ranked.select("doc_id", "weight", (F.col("place") <= round(share * drawn.count())).alias("kept"))
+    uniform = (F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    rows = settled(weigh(docs, target).withColumn("key", sharpness * F.col("weight") - F.log(-F.log(uniform))))
+    texts = settled(rows.groupBy("digest").agg(F.max("key").alias("key")))
+    ranked = surrogate_key(texts, [F.desc("key"), F.asc("digest")], "place")
+    last = ranked.where(F.col("place") == round(share * texts.count())).first()
+    kept = F.lit(False)
+    if last:
+        kept = (F.col("key") > last.key) | ((F.col("key") == last.key) & (F.col("digest") <= last.digest))
+    return rows.select("doc_id", "weight", kept.alias("kept"))
 
 
 def document_resampling(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -235,6 +235,18 @@ def test_resampling_prefers_the_target(spark):
     assert np.isfinite([r.weight for r in found]).all()
 
 
+@pytest.mark.parametrize("copied", [0, 1])
+def test_copies_do_not_take_up_the_drawn_share(spark, copied):
+    rng = random.Random(7)
+    noise = lambda: " ".join("%x|" % rng.getrandbits(24) for _ in range(40))
+    rows = [(i, noise() if i % 2 else _sentence(rng, 40)) for i in range(200)]
+    rows += [(200 + 2 * i + copied, rows[copied][1]) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in resampling.resample(docs, docs.where("doc_id % 20 = 0"), share=0.5).where("kept").collect()}
+    assert len(kept & set(range(0, 200, 2))) > 96 and len(kept & set(range(1, 200, 2))) < 4
+    assert len(kept - set(range(200))) == (0 if copied else 100)
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0).withColumn("lang", F.lit("en"))
     benchmark = spark.createDataFrame([], "item_id long, text string")
