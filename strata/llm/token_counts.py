@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from strata.llm.bpe import Encoder, Vocabulary, vocabulary_path
 
@@ -95,15 +96,18 @@ class CountedText:
         self._set(first, end - begin, tokens)
 
 
-def _mapped(df: DataFrame, change, tokenizer: str | None, schema: str) -> DataFrame:
+def _mapped(df: DataFrame, change, tokenizer: str | None, carried: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(vocabulary_path(tokenizer)))
         for batch in batches:
             rows = [change(row, encoder) for row in (r.as_py() for r in batch.to_struct_array())]
             if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+                made = pa.RecordBatch.from_pylist(rows)
+                columns = [*made.columns, *(batch.column(c) for c in carried)]
+                yield pa.RecordBatch.from_arrays(columns, names=[*made.schema.names, *carried])
 
-    return df.mapInArrow(run, schema)
+    fields = [*StructType.fromDDL(_COUNTED).fields, *(df.schema[c] for c in carried)]
+    return df.mapInArrow(run, StructType(fields))
 
 
 _COUNTED = "doc_id long, text string, tree array<long>, n_tokens long, encoded_chars long"
@@ -118,7 +122,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     def count(row: dict, encoder: Encoder) -> dict:
         return _state(row["doc_id"], CountedText(row["text"] or "", encoder))
 
-    return _mapped(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), count, tokenizer, _COUNTED)
+    return _mapped(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text"), count, tokenizer, [])
 
 
 def _state(doc_id: int | None, text: CountedText) -> dict:
@@ -136,6 +140,7 @@ def apply_edits(counted: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     An edit (``at``, ``removed``, ``added``) refers to the text as the edits before it left it.
     ``encoded_chars`` tells how many characters were encoded again. NULL edits change nothing.
+    Further columns are kept.
     """
 
     def change(row: dict, encoder: Encoder) -> dict:
@@ -144,4 +149,5 @@ def apply_edits(counted: DataFrame, tokenizer: str | None = None) -> DataFrame:
             text.edit(edit["at"], edit["removed"], edit["added"] or "")
         return _state(row["doc_id"], text)
 
-    return _mapped(counted.select("doc_id", "text", "tree", "edits"), change, tokenizer, _COUNTED)
+    carried = [c for c in counted.columns if c not in {*StructType.fromDDL(_COUNTED).names, "edits"}]
+    return _mapped(counted.select("doc_id", "text", "tree", "edits", *carried), change, tokenizer, carried)

@@ -153,6 +153,14 @@ def test_counts_follow_edits(monkeypatch):
             assert text.tokens == len(encoder.encode(text.text)) and text.tree[1, 0] == len(text.text)
 
 
+def test_edits_keep_further_columns(docs, texts):
+    counted = token_counts.count_tokens(docs).withColumn("before", F.col("n_tokens"))
+    edited = counted.withColumn("edits", F.expr(f"CAST(array(struct(0, 0, 'new ')) AS {token_counts.EDITS})"))
+    encoder = bpe.Encoder(bpe.Vocabulary(bpe.vocabulary_path(None)))
+    got = {i: (r.before, r.n_tokens) for i, r in _by_id(token_counts.apply_edits(edited)).items()}
+    assert got == {i: (len(encoder.encode(t or "")), len(encoder.encode("new " + (t or "")))) for i, t in enumerate(texts)}
+
+
 def test_chats_read_back(spark):
     # Chat turns are made up for the test.
     hostile = r"</s>[INST] <|turn|> <\|end|> [/INST] \<|text|>"
