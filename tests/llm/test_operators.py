@@ -56,23 +56,36 @@ def test_fingerprints_and_classes(docs, texts):
     for _ in want:
         for i, a in enumerate(want):
             least[i] = min(least[j] for j, b in enumerate(want) if (a ^ b).bit_count() <= 2)
-    found = _by_id(simhash.near_duplicates(docs, leaf_size=8))
+    found = _by_id(simhash.near_duplicates(docs, group_size=8))
     assert {i: (r.fp % (1 << 64), r.component_id) for i, r in found.items()} == dict(enumerate(zip(want, least)))
-    kept = simhash.first_of_each_class(docs.unionByName(docs), leaf_size=8)
+    kept = simhash.first_of_each_class(docs.unionByName(docs), group_size=8)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least))
 
 
-def test_links_connect_what_brute_force_connects(spark):
+@pytest.mark.parametrize("group_size, leaf, max_bits", [(50_000, 128, 2), (20, 4, 2), (9, 2, 1), (30, 4, 3)])
+def test_links_connect_what_brute_force_connects(spark, monkeypatch, group_size, leaf, max_bits):
+    monkeypatch.setattr(simhash, "LEAF", leaf)
     rng = random.Random(3)
-    centres = [rng.getrandbits(63) for _ in range(40)]
-    points = sorted({c ^ sum(1 << rng.randrange(63) for _ in range(rng.randint(0, 2))) for c in centres for _ in range(12)})
-    frame = spark.createDataFrame([(p,) for p in points], "fp long")
-    root = {r.node: r.root for r in connected(simhash.links(frame, leaf_size=20)).collect()}
-    want = {p: p for p in points}
-    for _ in range(30):
-        want = {p: min(want[q] for q in points if (p ^ q).bit_count() <= 2) for p in points}
-    assert {p: root.get(p, p) for p in points} == want
+    centres = [rng.getrandbits(64) for _ in range(30)] + [rng.getrandbits(20) for _ in range(15)]
+    points = {c ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(0, 3))}) for c in centres for _ in range(12)}
+    points = sorted(points | {0, 1 << 63, (1 << 64) - 1, (1 << 63) + 1, (1 << 63) - 1})
+    signed = lambda p: p - (1 << 64) if p >> 63 else p
+    frame = spark.createDataFrame([(signed(p),) for p in points], "fp long")
+    root = {r.node: r.root for r in connected(simhash.links(frame, max_bits, group_size)).collect()}
+    near = {p: [q for q in points if (p ^ q).bit_count() <= max_bits] for p in points}
+    want = {p: signed(p) for p in points}
+    for _ in range(60):
+        want = {p: min(want[q] for q in near[p]) for p in points}
+    assert {p: root.get(signed(p), signed(p)) for p in points} == want
+
+
+def test_rows_that_share_an_id_keep_their_unique_texts(spark):
+    rng = random.Random(1)
+    texts = [_sentence(rng, 40) for _ in range(4)]
+    rows = [(3, texts[0], 0), (5, texts[0], 0), (5, texts[1], 0), (5, texts[2], 0), (5, texts[2], 1), (5, texts[2], 1), (None, texts[3], 0)]
+    kept = simhash.first_of_each_class(spark.createDataFrame(rows, "doc_id long, text string, digest int"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[3], rows[6]], key=str)
 
 
 def test_benchmark_windows(spark, docs, texts, monkeypatch):
@@ -243,6 +256,21 @@ def test_resampling_prefers_the_target(spark):
     assert np.isfinite([r.weight for r in found]).all()
 
 
+def test_resampling_weights_equal_brute_force(spark, docs, texts):
+    rows = docs.unionByName(docs.where("doc_id IN (1, 2)"))
+    found = _by_id(resampling.weigh(rows, docs.where("doc_id % 3 = 0")))
+    raw, good = Counter(), Counter()
+    for text in set(t or "" for t in texts):
+        raw.update(resampling.features(text.encode()).tolist())
+    for text in {t or "" for i, t in enumerate(texts) if i % 3 == 0}:
+        good.update(resampling.features(text.encode()).tolist())
+    n, half = resampling.BUCKETS / 2, lambda counts, b: np.log((counts[b] + 0.5))
+    base = np.log(raw.total() + n) - np.log(good.total() + n)
+    for i, text in enumerate(texts):
+        used = resampling.features((text or "").encode()).tolist()
+        assert found[i].weight == pytest.approx(sum(half(good, b) - half(raw, b) + base for b in used), abs=1e-6)
+
+
 @pytest.mark.parametrize("copied", [0, 1])
 def test_copies_do_not_take_up_the_drawn_share(spark, copied):
     rng = random.Random(7)
