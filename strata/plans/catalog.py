@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import (
     analytics,
+    customer_records,
     delivery,
     estimates,
     exploration,
@@ -19,16 +20,17 @@ from strata.plans import (
     profile,
     quality,
     reports,
+    sequences,
     silver,
 )
-from strata.streaming import monthly_trend, sales_ingest
+from strata.streaming import monthly_trend, order_alerts, sales_ingest
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
-               delivery, sales_ingest, monthly_trend]
+               delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -54,6 +56,9 @@ def _public_queries() -> dict[str, Query]:
         loads: ["load_bronze", "rejected_lines", "load_silver", "build_gold", "warehouse_refresh", "load_audit"],
         sales_ingest: ["sales_stream_ingest"],
         monthly_trend: ["monthly_trend_stream"],
+        customer_records: ["sales_by_customer_record", "customer_matching"],
+        sequences: ["next_purchase_patterns"],
+        order_alerts: ["incomplete_order_alerts"],
     }
     return {name: getattr(mod, name) for mod in modules for name in names[mod]}
 

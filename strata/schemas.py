@@ -72,6 +72,14 @@ ERP_PX_CAT_G1V2 = _schema(
     ("maintenance", StringType()),
 )
 
+# Order lines as their weekly files delivered them.
+CRM_SALES_DELIVERIES = StructType([
+    StructField("file_name", StringType()),
+    StructField("delivered_at", TimestampNTZType()),
+    StructField("line_no", LongType()),
+    *CRM_SALES_DETAILS.fields,
+])
+
 SOURCE_LINES = _schema(
     ("file_name", StringType()),
     ("delivered_at", TimestampNTZType()),
