@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.silver import cleanse_sales
-from strata.session import scratch_path
+from strata.session import scratch_path, shuffle_partitions
 from strata.sources.tables import read_raw
 
 PATTERNS = "products array<string>, customers bigint, next_rate double"
@@ -17,8 +17,8 @@ def purchase_patterns(purchases: DataFrame, least_share: float = 0.1) -> DataFra
 
     ``purchases`` has ``customer``, ``product`` and ``day``. Sequences grow by one product at a time. For every
     customer who follows a sequence, only the earliest day on which it can be complete is kept: whatever
-    follows a later one also follows that. A longer sequence never has more customers, so those of too few
-    customers are dropped at once, and the search ends when none is left.
+    follows a later one also follows that. A sequence is tried only if it is also frequent without its
+    first product, and dropped if too few customers follow it. The search ends when none is left.
     """
     spark = purchases.sparkSession
     store = scratch_path(spark, "patterns")
@@ -28,37 +28,44 @@ def purchase_patterns(purchases: DataFrame, least_share: float = 0.1) -> DataFra
         return spark.read.parquet(f"{store}/{name}")
 
     days = purchases.select("customer", "product", "day").distinct()
-    bought = stored(days.groupBy("customer", "product").agg(F.array_sort(F.collect_list("day")).alias("days")), "bought")
+    days = days.groupBy("customer", "product").agg(F.array_sort(F.collect_list("day")).alias("days"))
+    bought = stored(days, "bought")
     least = least_share * bought.select("customer").distinct().count()
     often = bought.groupBy("product").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-    # Only these products can be part of a sequence.
-    bought = stored(bought.join(often.select("product"), "product"), "frequent")
-    reached = bought.select(F.array("product").alias("products"), "customer", F.col("days")[0].alias("done"))
-    level = often.select(F.array("product").alias("products"), "customers")
-    found = []
-    while True:
-        length = len(found) + 2
-        after = F.array_min(F.filter("days", lambda day: day > F.col("done")))
-        grown = reached.join(bought, "customer").select(
-            F.col("products").alias("before"), "product", "customer", after.alias("done")
-        )
+    # A sequence goes by a number made from its products. ``start`` and ``end`` are those without the last and the first.
+    none = F.lit(0).cast("bigint")
+    number = lambda start: F.xxhash64(start, "product").alias("number")
+    level = often.select(number(none), none.alias("start"), none.alias("end"), "product", F.array("product").alias("products"), "customers")
+    level = stored(level, "patterns-1")
+    # Only frequent products can be part of a sequence.
+    bought = stored(bought.join(level.select("product"), "product"), "frequent")
+    reached = bought.select(number(none), "customer", F.col("days")[0].alias("done"))
+    result = spark.createDataFrame([], PATTERNS)
+    length = 2
+    while not level.isEmpty():
+        ends = level.select(F.col("start").alias("end"), F.col("number").alias("new_end"), "product")
+        begun = level.select(F.col("number").alias("start"), "end", "products", F.col("customers").alias("customers_before"))
+        tried = begun.join(ends, "end").withColumn("number", number("start"))
+        after = F.array_min(F.filter("days", lambda day: day > F.col("done"))).alias("done")
+        # Few bytes become many steps here, so their size must not decide the number of tasks.
+        spread = reached.repartition(shuffle_partitions(spark), "customer", "number")
+        steps = spread.withColumnRenamed("number", "start").join(bought, "customer")
+        grown = steps.join(tried.select("start", "product", "number"), ["start", "product"]).select("number", "customer", after)
         grown = stored(grown.where("done IS NOT NULL"), f"grown-{length}")
-        counts = grown.groupBy("before", "product").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-        rate = F.col("customers") / F.col("customers_before")
-        earlier = level.select(F.col("products").alias("before"), F.col("customers").alias("customers_before"))
-        longer = counts.join(earlier, "before").select(
-            "before", "product", F.concat("before", F.array("product")).alias("products"), "customers", rate.alias("next_rate")
+        counts = grown.groupBy("number").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
+        level = tried.join(counts, "number").select(
+            "number",
+            "start",
+            F.col("new_end").alias("end"),
+            "product",
+            F.concat("products", F.array("product")).alias("products"),
+            "customers",
+            (F.col("customers") / F.col("customers_before")).alias("next_rate"),
         )
-        longer = stored(longer, f"patterns-{length}")
-        if longer.isEmpty():
-            break
-        found.append(longer.select("products", "customers", "next_rate"))
-        level = longer
-        reached = grown.join(longer.select("before", "product", "products"), ["before", "product"])
-        reached = reached.select("products", "customer", "done")
-    result = spark.createDataFrame([], PATTERNS)
-    for patterns in found:
-        result = result.unionByName(patterns)
+        level = stored(level, f"patterns-{length}")
+        result = result.unionByName(level.select("products", "customers", "next_rate"))
+        reached = grown.join(level.select("number"), "number", "left_semi")
+        length += 1
     return result
 
 
