@@ -30,7 +30,7 @@ from strata.session import scratch_path
 from strata.sources.delimited import (
     check_headers,
     collect_headers,
-    file_headers,
+    delivered_headers,
     parse_all_lines,
     rejected_delivery_lines,
     report_of_parsed,
@@ -62,7 +62,7 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> DataFr
 
 def stage_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
     """Parse every line of a delivery once and store the parse by target table: ``(file headers, parsed lines)``."""
-    headers, small = collect_headers(file_headers(lines))
+    headers, small = collect_headers(delivered_headers(lines))
     check_headers(headers)
     staging = f"{warehouse.root}/staging/run={run_id}"
     parsed = parse_all_lines(lines, headers, small)

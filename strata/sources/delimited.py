@@ -77,6 +77,14 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivered_headers(lines: DataFrame) -> DataFrame:
+    """As :func:`file_headers`, of whole files: one that lacks its first line has a NULL header, which fails the check."""
+    first = F.get(F.collect_list(F.when(F.col("line_no") == 1, F.col("line"))), 0)
+    return lines.groupBy("file_name").agg(F.split(first, ",", -1).alias("header")).select(
+        "file_name", target_table(F.col("file_name")).alias("target_table"), "header"
+    )
+
+
 def check_headers(headers: DataFrame) -> None:
     """Raise :class:`HeaderMismatch` for any file whose header is not its table's columns.
 
@@ -90,7 +98,7 @@ def check_headers(headers: DataFrame) -> None:
     bad = headers.filter(~F.coalesce(matches, F.lit(False))).select("file_name").collect()
     if bad:
         raise HeaderMismatch(
-            f"header does not match the table, or no table for: {sorted(r.file_name for r in bad)}"
+            f"no header, one that does not match the table, or no table for: {sorted(r.file_name for r in bad)}"
         )
 
 
@@ -205,7 +213,7 @@ def parse_all_lines(lines: DataFrame, headers: DataFrame, headers_small: bool =
 def parse_delivery(lines: DataFrame, tables: list[str] | None = None) -> dict[str, ParsedLines]:
     """Parse the delivered files of ``tables`` (default all), after checking their headers."""
     wanted = list(tables or RAW_TABLES)
-    headers = file_headers(lines)
+    headers = delivered_headers(lines)
     if tables is not None:
         lines = lines.filter(target_table(F.col("file_name")).isin(wanted))
         headers = headers.filter(F.col("target_table").isin(wanted))
@@ -216,7 +224,7 @@ def parse_delivery(lines: DataFrame, tables: list[str] | None = None) -> dict[st
 
 def rejected_delivery_lines(lines: DataFrame) -> DataFrame:
     """Every rejected data line of a delivery: ``file_name, line_no, line, reason`` (one pass)."""
-    headers, small = collect_headers(file_headers(lines))
+    headers, small = collect_headers(delivered_headers(lines))
     check_headers(headers)
     parsed = parse_all_lines(lines, headers, small)
     return parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
@@ -241,6 +249,6 @@ def report_of_parsed(headers: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def delivery_report(lines: DataFrame) -> DataFrame:
     """Per-file report of a delivery, parsed in one pass."""
-    headers, small = collect_headers(file_headers(lines))
+    headers, small = collect_headers(delivered_headers(lines))
     check_headers(headers)
     return report_of_parsed(headers, parse_all_lines(lines, headers, small))

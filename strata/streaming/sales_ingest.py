@@ -3,25 +3,28 @@
 Each micro-batch of delivered lines is parsed like the batch loader (header
 binds fields; bad lines are quarantined with a reason), cleansed like the silver
 sales table, and written to ``<out>/sales/batch_id=<n>`` with the rejects in
-``<out>/rejected/batch_id=<n>``. A replayed batch (after a crash between the
-write and the checkpoint commit) overwrites its own folders, so the sink is
-idempotent; the checkpoint makes a restart resume after the last committed batch.
+``<out>/rejected/batch_id=<n>``. The batch is then published as an extension of the
+warehouse's silver sales table, under a run id of its own. A replayed batch (after a crash
+between these writes and the checkpoint commit) overwrites its own folders and finds its run
+published, so no row is doubled; the checkpoint makes a restart resume after the last committed batch.
 
 Headers seen in earlier batches are kept in ``<out>/headers`` so a file whose
 header and data lines arrive in different batches still parses. Data lines that
 arrive before their header wait in ``<out>/waiting`` and are parsed in the batch that
-brings it.
+first brings it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from strata.plans.gold import silver_snapshot
 from strata.plans.settings import LOAD_TS
 from strata.plans.loads import accepted_rows_sql
 from strata.plans.silver import cleanse_sales, silver_ctes_sql
@@ -29,7 +32,7 @@ from strata.schemas import SOURCE_LINES
 from strata.session import scratch_path
 from strata.sources.delimited import check_headers, file_headers, parse_table_lines, target_table
 from strata.sources.tables import table_path
-from strata.sources.warehouse import path_exists
+from strata.sources.warehouse import Warehouse, path_exists
 from strata.streaming import stream_parquet
 
 SALES_TABLE = "crm_sales_details"
@@ -71,9 +74,15 @@ def _earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int)
     return spark.read.schema(stored).parquet(path).filter(F.col("batch_id") < batch_id)
 
 
-def start_sales_ingest(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest query over a stream of delivered lines."""
+def start_sales_ingest(
+    lines: DataFrame, out_dir: str, checkpoint: str, warehouse: Warehouse | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Start the ingest query over a stream of delivered lines, which extends silver sales of ``warehouse``.
+
+    ``out_dir`` belongs to one ``checkpoint``: a stream that starts over needs a new folder for both.
+    """
     spark = lines.sparkSession
+    stream_id = uuid.uuid5(uuid.NAMESPACE_URL, out_dir).hex[:16]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         headers_path, waiting_path = f"{out_dir}/headers", f"{out_dir}/waiting"
@@ -81,17 +90,24 @@ def start_sales_ingest(lines: DataFrame, out_dir: str, checkpoint: str, availabl
         waiting = _earlier(spark, waiting_path, SOURCE_LINES, batch_id)
         arrived = batch.persist()
         here = batch.filter(F.col("line_no") == 1).select("file_name").distinct()
-        if waiting is not None:
-            batch = batch.unionByName(waiting.select(*batch.columns).join(here, "file_name", "left_semi"))
         seen = here if known is None else here.unionByName(known.select("file_name"))
+        if waiting is not None:
+            # A header that comes again has released its lines before.
+            new = here if known is None else here.join(known, "file_name", "left_anti")
+            batch = batch.unionByName(waiting.select(*batch.columns).join(new, "file_name", "left_semi"))
         sales = batch.filter(target_table(F.col("file_name")) == SALES_TABLE)
         sales.join(seen, "file_name", "left_anti").write.mode("overwrite").parquet(f"{waiting_path}/batch_id={batch_id}")
         rows, rejects, new_headers = cleanse_sales_batch(batch, known)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/sales/batch_id={batch_id}")
+        written = f"{out_dir}/sales/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(written)
         rejects.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch_id={batch_id}")
         new_headers.select("file_name", "target_table", "header").write.mode("overwrite").parquet(
             f"{headers_path}/batch_id={batch_id}"
         )
+        if warehouse is not None:
+            silver = spark.read.parquet(written).drop("source_file", "source_line")
+            table = ("silver", SALES_TABLE)
+            warehouse.run_together({table: lambda read: silver}, f"stream-{stream_id}-{batch_id}", extended=[table])
         arrived.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -105,9 +121,13 @@ def ingested_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def sales_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extend a warehouse's silver sales with the delivered lines, and return the rows added."""
     out = scratch_path(spark, "sales_stream")
     lines = stream_parquet(spark, table_path(source_dir, "source_lines"), SOURCE_LINES)
-    start_sales_ingest(lines, f"{out}/data", f"{out}/checkpoint").awaitTermination()
+    warehouse = Warehouse(spark, f"{out}/warehouse")
+    stored = silver_snapshot(spark, source_dir).crm_sales_details
+    warehouse.run_step("silver", {SALES_TABLE: lambda: stored}, Warehouse.new_run_id())
+    start_sales_ingest(lines, f"{out}/data", f"{out}/checkpoint", warehouse).awaitTermination()
     return ingested_sales(spark, f"{out}/data")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, TimestampNTZType
 
-from strata.schemas import SOURCE_LINES
+from strata.schemas import CRM_SALES_DETAILS, SOURCE_LINES
 from strata.sources.delimited import HeaderMismatch, delivery_report, parse_delivery, rejected_delivery_lines, typed_value
 
 T0 = dt.datetime(2026, 1, 2, 1, 0, 0)
@@ -72,6 +72,16 @@ def test_header_mismatch_fails_the_load(spark):
         parse_delivery(lines)
 
 
+def test_a_file_without_its_first_line_fails_the_load(spark):
+    # Order lines are made up for the test.
+    whole = [("crm/sales_details_1.csv", i, line) for i, line in enumerate([",".join(CRM_SALES_DETAILS.fieldNames()), "SO1,P,1,,,,1,1,1"], 1)]
+    lines = spark.createDataFrame([*whole, ("crm/sales_details_2.csv", 2, "SO2,P,1,,,,1,1,1")], "file_name string, line_no long, line string")
+    for load in (delivery_report, rejected_delivery_lines, parse_delivery):
+        with pytest.raises(HeaderMismatch, match="sales_details_2"):
+            load(lines)
+    assert delivery_report(lines.where("file_name LIKE '%_1.csv'")).first().rows_loaded == 1
+
+
 def test_report_counts_lines_per_file(spark):
     lines = _lines(spark, {
         "erp/loc_a101_0001.csv": ["cid,cntry", "CU-1,DE", "CU-2,US,extra", "CU-1,DE"],

@@ -13,6 +13,7 @@ from strata.plans.silver import cleanse_sales
 from strata.schemas import CRM_SALES_DETAILS, SOURCE_LINES
 from strata.sources.delimited import parse_delivery
 from strata.sources.tables import read_raw
+from strata.sources.warehouse import Warehouse
 from strata.streaming import stream_parquet
 from strata.streaming.monthly_trend import current_trend, keyed_lines, start_monthly_trend
 from strata.streaming.sales_ingest import ingested_sales, start_sales_ingest
@@ -52,9 +53,13 @@ def test_sales_ingest_is_exactly_once_across_restarts_and_replays(spark, tmp_pat
                ("crm/sales_details_0002.csv", T0, 2, "SO4,P9,11002,20251001,20251006,20251013,8,2,4,extra"),
                ("crm/sales_details_0002.csv", T0, 3, "SO5,P9,11002,20251001,20251006,20251013,8,2,4")]
 
+    stored = cleanse_sales(spark.createDataFrame([("SO0", "P1", 1, 20250101, None, None, 10, 1, 10)] * 2, CRM_SALES_DETAILS))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.run_step("silver", {"crm_sales_details": lambda: stored}, "first")
+
     def run():
         stream = stream_parquet(spark, landing, SOURCE_LINES, files_per_batch=1)
-        start_sales_ingest(stream, out, ckpt).awaitTermination()
+        start_sales_ingest(stream, out, ckpt, Warehouse(spark, warehouse.root)).awaitTermination()
 
     _drop(spark, landing, "a", lines_a, SOURCE_LINES)
     run()
@@ -72,6 +77,21 @@ def test_sales_ingest_is_exactly_once_across_restarts_and_replays(spark, tmp_pat
     rejected = spark.read.parquet(f"{out}/rejected").select("file_name", "line_no", "reason")
     assert _rows(rejected) == [("crm/sales_details_0001.csv", 4, "bad_value:sls_order_dt"),
                                ("crm/sales_details_0002.csv", 2, "field_count")]
+    # The rows are in the table that the star schema is built from, also those of the replayed batch once.
+    silver = Warehouse(spark, warehouse.root).read("silver", "crm_sales_details")
+    assert _rows(silver) == _rows(stored.unionByName(expected.drop("source_file", "source_line")))
+
+
+def test_a_header_that_comes_again_releases_no_line_twice(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Order lines are made up for the test.
+    name = "crm/sales_details_0001.csv"
+    parts = [[(name, T0, 2, "SO1,P1,11000,20250901,20250906,20250913,30,3,10")], [(name, T0, 1, HEADER)], [(name, T0, 1, HEADER)]]
+    for i, rows in enumerate(parts):
+        _drop(spark, landing, f"part{i}", rows, SOURCE_LINES)
+        stream = stream_parquet(spark, landing, SOURCE_LINES, files_per_batch=1)
+        start_sales_ingest(stream, out, ckpt).awaitTermination()
+        assert ingested_sales(spark, out).count() == min(i, 1)
 
 
 def test_monthly_trend_stream_counts_late_lines_once(spark, data_dir, tmp_path):
