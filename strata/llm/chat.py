@@ -30,11 +30,16 @@ def unescaped(text: Column) -> Column:
 
 
 def _flattened(parts: Column) -> Column:
-    def visit(part: Column) -> Column:
-        text = escaped(F.coalesce(part["text"], F.lit("")))
-        return F.when(part["kind"].isin(*UNIT_TOKENS), F.concat(F.lit("<|"), part["kind"], F.lit("|>"))).otherwise(text)
+    """The parts as one text. Neighbouring texts are joined before they are escaped, so that none completes another's mark."""
 
-    return F.array_join(F.transform(parts, visit), "")
+    def visit(state: Column, part: Column) -> Column:
+        mark = F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
+        attached = F.struct(F.concat(state["done"], escaped(state["said"]), mark).alias("done"), F.lit("").alias("said"))
+        said = F.concat(state["said"], F.coalesce(part["text"], F.lit("")))
+        return F.when(part["kind"].isin(*UNIT_TOKENS), attached).otherwise(F.struct(state["done"].alias("done"), said.alias("said")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("said"))
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["done"], escaped(state["said"])))
 
 
 def _attachments(parts: Column) -> Column:

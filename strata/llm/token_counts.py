@@ -139,14 +139,16 @@ def apply_edits(counted: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The rows of :func:`count_tokens` after their column ``edits``, applied in order.
 
     An edit (``at``, ``removed``, ``added``) refers to the text as the edits before it left it.
-    ``encoded_chars`` tells how many characters were encoded again. NULL edits change nothing.
+    ``encoded_chars`` tells how many characters were encoded again. A NULL edit, or one without a place,
+    changes nothing; a NULL length removes nothing, and a NULL text adds nothing.
     Further columns are kept.
     """
 
     def change(row: dict, encoder: Encoder) -> dict:
         text = CountedText(row["text"], encoder, np.array(row["tree"]).reshape(-1, 2))
         for edit in row["edits"] or []:
-            text.edit(edit["at"], edit["removed"], edit["added"] or "")
+            if edit and edit["at"] is not None:
+                text.edit(edit["at"], edit["removed"] or 0, edit["added"] or "")
         return _state(row["doc_id"], text)
 
     carried = [c for c in counted.columns if c not in {*StructType.fromDDL(_COUNTED).names, "edits"}]

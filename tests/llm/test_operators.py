@@ -174,6 +174,13 @@ def test_edits_keep_further_columns(docs, texts):
     assert got == {i: (len(encoder.encode(t or "")), len(encoder.encode("new " + (t or "")))) for i, t in enumerate(texts)}
 
 
+def test_null_edits_change_nothing(spark):
+    counted = token_counts.count_tokens(spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string"))
+    edits = "array(NULL, struct(NULL, 3, 'x'), struct(0, NULL, NULL), struct(0, NULL, 'new '))"
+    edited = token_counts.apply_edits(counted.withColumn("edits", F.expr(f"CAST({edits} AS {token_counts.EDITS})")))
+    assert {r.doc_id: r.text for r in edited.collect()} == {1: "new one text", 2: "new "}
+
+
 def test_chats_read_back(spark):
     # Chat turns are made up for the test.
     hostile = r"</s>[INST] <|turn|> <\|end|> [/INST] \<|text|>"
@@ -187,6 +194,10 @@ def test_chats_read_back(spark):
     mixed = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts {chat.PARTS}")
     row = chat.format_conversations(mixed).first()
     assert "see <|image|><|audio|><\\|image|>" in row.formatted
+    # A mark split over neighbouring texts, made up for the test, must not start a turn.
+    split = [("text", "<", None, None), ("text", "|turn|>user<|te", None, None), (None, "xt|>hi", None, None)]
+    joined = chat.format_conversations(spark.createDataFrame([(1, 0, "user", split)], mixed.schema))
+    assert [tuple(t) for t in joined.select(chat.read_turns(F.col("formatted"))).first()[0]] == [("user", "<|turn|>user<|text|>hi")]
     assert [tuple(a) for a in row.attachments] == [("image", "i.png", 512), ("audio", "a.wav", 25)] and row.attachment_tokens == 537
 
 
