@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import first_label, idiv, months, null_safe_concat, round_half_away_div, years
@@ -83,12 +83,35 @@ def customer_report(star: Star, as_of: dt.date = AS_OF, unknown_age_group: str |
     )
 
 
+def _ratio_sums(part: str, by: str) -> tuple[list[Column], Column]:
+    """Aggregates for the exact sum of ``part / by`` over rows with both and ``by`` not 0, and the sum made of them.
+
+    The sum counts units of ``1 / _PRICE_SCALE``; ``_ratio_n`` counts the rows. Whole parts and remainders add
+    up as 64-bit numbers, the remainders in two halves; only a huge ``by`` takes decimals on each row.
+    """
+    there = F.col(by).isNotNull() & (F.col(by) != 0) & F.col(part).isNotNull()
+    small = there & F.col(by).between(-4_000_000, 4_000_000)
+    size = F.abs(F.col(by).cast("bigint"))
+    rest = F.abs(F.col(part) % F.nullif(F.col(by), F.lit(0))) * _PRICE_SCALE
+    rounded = idiv(rest * 2 + size, size * 2)
+    rounded = F.when((F.col(part) < 0) != (F.col(by) < 0), -rounded).otherwise(rounded)
+    exact = round_half_away_div(F.col(part).cast("decimal(38,0)") * _PRICE_SCALE, F.col(by))
+    sums = {
+        "_ratio_whole": F.when(small, idiv(part, by)),
+        "_ratio_high": F.when(small, idiv(rounded, F.lit(10**6))),
+        "_ratio_low": F.when(small, rounded % 10**6),
+        "_ratio_exact": F.when(there & ~small, exact),
+    }
+    units = {"_ratio_whole": _PRICE_SCALE, "_ratio_high": 10**6, "_ratio_low": 1, "_ratio_exact": 1}
+    total = sum(F.coalesce(F.col(c).cast("decimal(38,0)"), F.lit(0)) * F.lit(unit) for c, unit in units.items())
+    made = [F.sum(value).alias(name) for name, value in sums.items()]
+    return [*made, F.count_if(there).alias("_ratio_n")], total.cast("decimal(38,0)")
+
+
 def product_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
     dated = _dated(star.sales)
-    priced = F.col("quantity").isNotNull() & (F.col("quantity") != 0) & F.col("sales_amount").isNotNull()
     # Exact mean of sales/quantity: sum fixed-point ratios as integers, round once at the end.
-    scaled_ratio = F.when(priced, round_half_away_div(F.col("sales_amount").cast("decimal(38,0)") * _PRICE_SCALE,
-                                                      F.col("quantity")))
+    ratio_sums, ratio_total = _ratio_sums("sales_amount", "quantity")
     per_key = dated.groupBy(F.col("product_key").alias("_fact_key")).agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
@@ -96,8 +119,7 @@ def product_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
         F.count_distinct("customer_key").alias("total_customers"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
-        F.sum(scaled_ratio).alias("_ratio_sum"),
-        F.count(scaled_ratio).alias("_ratio_n"),
+        *ratio_sums,
     )
     attrs = star.products.select(
         F.col("product_key").alias("_dim_key"), "product_key", "product_number", "product_name", "category",
@@ -105,7 +127,7 @@ def product_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
     )
     r = lookup_join(per_key, attrs, "_fact_key", "_dim_key")
     lifespan = months("first_sale_date", "last_sale_date")
-    tenths = round_half_away_div(F.col("_ratio_sum"), F.col("_ratio_n").cast("decimal(38,0)") * (_PRICE_SCALE // 10))
+    tenths = round_half_away_div(ratio_total, F.col("_ratio_n").cast("decimal(38,0)") * (_PRICE_SCALE // 10))
     return r.select(
         "product_key",
         "product_number",

@@ -21,6 +21,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,6 +33,9 @@ COMMIT_SCHEMA = (
 )
 
 
+#: Independent tables written at the same time.
+TABLES_AT_ONCE = 4
+
 #: Gives the table of a layer and name.
 Reader = Callable[[str, str], DataFrame]
 
@@ -162,10 +166,14 @@ class Warehouse:
         try:
             return self.write(layer, name, build(), run_id)
         except Exception as exc:
-            self.publish([TableWrite(layer, name, run_id, (), None, "failed", f"{type(exc).__name__}: {exc}",
-                                     time.monotonic() - started)])
+            self.publish([self._failure(layer, name, run_id, exc, started)])
             raise
 
+    @staticmethod
+    def _failure(layer: str, name: str, run_id: str, exc: Exception, started: float) -> TableWrite:
+        error = f"{type(exc).__name__}: {exc}"
+        return TableWrite(layer, name, run_id, (), None, "failed", error, time.monotonic() - started)
+
     def run_together(
         self,
         tables: dict[tuple[str, str], Callable[[Reader], DataFrame]],
@@ -202,27 +210,44 @@ class Warehouse:
 
         Tables this run already published are reused. With ``together`` the
         whole step is published by one commit file after every table is
-        written; otherwise each table is published as soon as it is written. A
-        failing table is recorded with its error, and the error is raised; no
-        later table of the step is attempted.
+        written, in their order; otherwise the tables must not depend on each other: some are
+        written at the same time, and each is published on its own. A failing table is recorded
+        with its error, and the error is raised; no later table of the step is published.
         """
         done = self.committed(run_id)
-        results: list[TableWrite] = []
         pending: list[TableWrite] = []
         if together and all((layer, name) in done for name in tables):
             return [done[(layer, name)] for name in tables]
+        if not together:
+            return self._run_apart(layer, tables, run_id, done)
         for name, build in tables.items():
-            if not together and (layer, name) in done:
-                results.append(done[(layer, name)])
-                continue
-            written = self._attempt(layer, name, build, run_id)
-            if together:
-                pending.append(written)
-            else:
-                self.publish([written])
-            results.append(written)
-        if together:
-            self.publish(pending)
+            pending.append(self._attempt(layer, name, build, run_id))
+        self.publish(pending)
+        return pending
+
+    def _run_apart(
+        self, layer: str, tables: dict[str, Callable[[], DataFrame]], run_id: str, done: dict[tuple[str, str], TableWrite]
+    ) -> list[TableWrite]:
+        """Write tables that don't depend on each other, some at a time, and publish each in turn."""
+        results = []
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            writes = {
+                name: pool.submit(lambda name=name, build=build: self.write(layer, name, build(), run_id))
+                for name, build in tables.items()
+                if (layer, name) not in done
+            }
+            started = time.monotonic()
+            for name in tables:
+                if name not in writes:
+                    results.append(done[(layer, name)])
+                    continue
+                try:
+                    results.append(writes[name].result())
+                except Exception as exc:
+                    pool.shutdown(cancel_futures=True)
+                    self.publish([self._failure(layer, name, run_id, exc, started)])
+                    raise
+                self.publish([results[-1]])
         return results
 
 
