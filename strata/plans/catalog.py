@@ -22,6 +22,7 @@ from strata.plans import (
     reports,
     sequences,
     silver,
+    summaries,
 )
 from strata.streaming import monthly_trend, order_alerts, sales_ingest
 
@@ -30,7 +31,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
-               delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts]
+               delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts,
+               summaries]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -58,6 +60,7 @@ def _public_queries() -> dict[str, Query]:
         monthly_trend: ["monthly_trend_stream"],
         customer_records: ["sales_by_customer_record", "customer_matching"],
         sequences: ["next_purchase_patterns"],
+        summaries: ["sales_cube", "month_completeness"],
         order_alerts: ["incomplete_order_alerts"],
     }
     return {name: getattr(mod, name) for mod in modules for name in names[mod]}
