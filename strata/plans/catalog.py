@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import (
     analytics,
+    change_points,
     customer_records,
     delivery,
     estimates,
@@ -15,8 +16,10 @@ from strata.plans import (
     forecast,
     gold,
     insights,
+    lifetime_value,
     loads,
     merges,
+    periods,
     profile,
     quality,
     reports,
@@ -32,7 +35,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
                delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts,
-               summaries]
+               summaries, change_points, lifetime_value, periods]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -61,6 +64,9 @@ def _public_queries() -> dict[str, Query]:
         customer_records: ["sales_by_customer_record", "customer_matching"],
         sequences: ["next_purchase_patterns"],
         summaries: ["sales_cube", "month_completeness"],
+        change_points: ["sales_change_points"],
+        lifetime_value: ["customer_lifetime_value"],
+        periods: ["customers_in_any_period"],
         order_alerts: ["incomplete_order_alerts"],
     }
     return {name: getattr(mod, name) for mod in modules for name in names[mod]}
