@@ -26,6 +26,7 @@ from strata.plans import (
     sequences,
     silver,
     summaries,
+    versions,
 )
 from strata.streaming import monthly_trend, order_alerts, sales_ingest
 
@@ -35,7 +36,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
                delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts,
-               summaries, change_points, lifetime_value, periods]
+               summaries, change_points, lifetime_value, periods, versions]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -67,6 +68,7 @@ def _public_queries() -> dict[str, Query]:
         change_points: ["sales_change_points"],
         lifetime_value: ["customer_lifetime_value"],
         periods: ["customers_in_any_period"],
+        versions: ["warehouse_changes"],
         order_alerts: ["incomplete_order_alerts"],
     }
     return {name: getattr(mod, name) for mod in modules for name in names[mod]}

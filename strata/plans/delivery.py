@@ -134,13 +134,18 @@ def register_views(warehouse: Warehouse) -> list[str]:
     return names
 
 
-def delivery_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh a new warehouse from the raw tables, then apply the delivered lines."""
+def refreshed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A new warehouse under the shared folder, with bronze tables and all that follows from them."""
     warehouse, run_id = Warehouse(spark, scratch_path(spark, "warehouse")), Warehouse.new_run_id()
     raw = RawTables.from_dir(spark, source_dir)
     warehouse.run_step("bronze", {name: (lambda df=df: df) for name, df in raw.items()}, run_id)
     refresh_warehouse(warehouse, raw, run_id)
-    return apply_delivery(warehouse, read_source_lines(spark, source_dir), AS_OF, LOAD_TS)
+    return warehouse
+
+
+def delivery_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a new warehouse from the raw tables, then apply the delivered lines."""
+    return apply_delivery(refreshed_warehouse(spark, source_dir), read_source_lines(spark, source_dir), AS_OF, LOAD_TS)
 
 
 def _counts_sql(table: str) -> str:
