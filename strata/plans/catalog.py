@@ -18,6 +18,7 @@ from strata.plans import (
     insights,
     lifetime_value,
     loads,
+    margins,
     merges,
     periods,
     profile,
@@ -36,7 +37,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
                delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts,
-               summaries, change_points, lifetime_value, periods, versions]
+               summaries, change_points, lifetime_value, periods, versions, margins]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -69,6 +70,7 @@ def _public_queries() -> dict[str, Query]:
         lifetime_value: ["customer_lifetime_value"],
         periods: ["customers_in_any_period"],
         versions: ["warehouse_changes"],
+        margins: ["maintained_margin"],
         order_alerts: ["incomplete_order_alerts"],
     }
     return {name: getattr(mod, name) for mod in modules for name in names[mod]}

@@ -7,30 +7,36 @@ from pyspark.sql import functions as F
 
 from strata.functions import int_to_date, months
 from strata.plans.gold import silver_snapshot
-from strata.plans.silver import SILVER_CTES_SQL, cleanse_sales
+from strata.plans.silver import SILVER_CTES_SQL, cleanse_sales, silver_ctes_sql
 from strata.sources.tables import read_raw, table_path
 
 DELIVERY = ["file_name", "delivered_at"]
 
 
-def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gross profit per product number and year, each line costed at the product version in force on its order date.
+def daily_costable(sales: DataFrame) -> DataFrame:
+    """Cleansed order lines summed per product and day: all of them, and those that can be costed.
 
-    Lines are summed per product and day first, so a product with a large share of all
-    lines meets the versions as one row a day.
+    A product with a large share of all lines then meets its versions as one row a day.
     """
-    silver = silver_snapshot(spark, source_dir)
     costable = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
-    daily = silver.crm_sales_details.where("sls_order_dt IS NOT NULL").groupBy("sls_prd_key", "sls_order_dt").agg(
+    return sales.where("sls_order_dt IS NOT NULL").groupBy("sls_prd_key", "sls_order_dt").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(costable).alias("costed"),
         F.sum(F.when(costable, F.col("sls_sales").cast("long"))).alias("sales"),
         F.sum(F.when(costable, F.col("sls_quantity").cast("long"))).alias("quantity"),
     )
-    versions = silver.crm_prd_info.select(
+
+
+def cost_versions(products: DataFrame) -> DataFrame:
+    """The cost of each cleansed product version by its start; of several with one start, the last id counts."""
+    versions = products.select(
         "prd_key", F.col("prd_start_dt").cast("date").alias("start"), F.struct("prd_id", "prd_cost").alias("version")
     )
-    versions = versions.where("start IS NOT NULL").groupBy("prd_key", "start").agg(F.max("version").alias("version"))
+    return versions.where("start IS NOT NULL").groupBy("prd_key", "start").agg(F.max("version").alias("version"))
+
+
+def margins_of(daily: DataFrame, versions: DataFrame) -> DataFrame:
+    """Yearly margins from :func:`daily_costable` rows and the versions in force on their days."""
     until = F.lead("start").over(Window.partitionBy("prd_key").orderBy("start"))
     versions = versions.select("prd_key", "start", until.alias("until"), F.col("version.prd_cost").cast("long").alias("cost"))
     day = F.col("sls_order_dt")
@@ -51,6 +57,12 @@ def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     return yearly.select("*", profit.alias("gross_profit"), share.alias("margin_pct"))
 
 
+def product_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross profit per product number and year, each line costed at the product version in force on its order date."""
+    silver = silver_snapshot(spark, source_dir)
+    return margins_of(daily_costable(silver.crm_sales_details), cost_versions(silver.crm_prd_info))
+
+
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each month's new customers that order again in every later month."""
     sales = silver_snapshot(spark, source_dir).crm_sales_details.where("sls_order_dt IS NOT NULL AND sls_cust_id IS NOT NULL")
@@ -138,8 +150,10 @@ def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables.
-PRODUCT_MARGIN_SQL = f"""
-WITH {SILVER_CTES_SQL}, lines AS (
+def product_margin_sql(**sources: str) -> str:
+    """Margins over the raw tables, or over the queries that ``sources`` names in their place."""
+    return f"""
+WITH {silver_ctes_sql(**sources)}, lines AS (
   SELECT *, row_number() OVER () AS line FROM silver_crm_sales_details WHERE sls_order_dt IS NOT NULL
 ), costs AS (
   SELECT line, arg_max(prd_cost, (prd_start_dt, coalesce(prd_id, -1), prd_cost)) AS cost
@@ -157,6 +171,9 @@ SELECT *, total_sales - total_cost AS gross_profit,
        CAST(100 * (total_sales - total_cost) AS DOUBLE) / nullif(total_sales, 0) AS margin_pct
 FROM yearly
 """
+
+
+PRODUCT_MARGIN_SQL = product_margin_sql()
 CUSTOMER_RETENTION_SQL = f"""
 WITH {SILVER_CTES_SQL}, active AS (
   SELECT DISTINCT sls_cust_id AS id, CAST(date_trunc('month', sls_order_dt) AS DATE) AS order_month
