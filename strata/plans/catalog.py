@@ -23,6 +23,7 @@ from strata.plans import (
     periods,
     profile,
     quality,
+    recovery,
     reports,
     sequences,
     silver,
@@ -37,7 +38,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 def _public_queries() -> dict[str, Query]:
     modules = [insights, silver, gold, profile, exploration, analytics, reports, quality, estimates, forecast, merges, loads,
                delivery, sales_ingest, monthly_trend, customer_records, sequences, order_alerts,
-               summaries, change_points, lifetime_value, periods, versions, margins]
+               summaries, change_points, lifetime_value, periods, versions, margins, recovery]
     names = {
         insights: ["product_margin", "customer_retention", "products_bought_together", "delivery_reconciliation",
                    "late_order_report"],
@@ -71,6 +72,7 @@ def _public_queries() -> dict[str, Query]:
         periods: ["customers_in_any_period"],
         versions: ["warehouse_changes"],
         margins: ["maintained_margin"],
+        recovery: ["missed_orders_recovery"],
         order_alerts: ["incomplete_order_alerts"],
     }
     return {name: getattr(mod, name) for mod in modules for name in names[mod]}

@@ -9,6 +9,7 @@ warehouse before or after the delivery. The quality checks then run on what was
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from strata.plans.silver import (
 from strata.schemas import RAW_TABLES
 from strata.session import scratch_path
 from strata.sources.tables import RawTables, read_source_lines
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Reader, Warehouse
 
 #: Arrives as a full list, which replaces the stored one.
 CATEGORIES = "erp_px_cat_g1v2"
@@ -68,6 +69,19 @@ def apply_delivery(
     return _row_counts(warehouse, run_id)
 
 
+def star_tables(warehouse: Warehouse, as_of: dt.date) -> dict[tuple[str, str], Callable[[Reader], DataFrame]]:
+    """Builders of the star schema and the reports, for a run that wrote the silver tables before them."""
+    return {
+        ("gold", "dim_customers"): lambda read: build_dim_customers(published_silver(read)),
+        ("gold", "dim_products"): lambda read: build_dim_products(published_silver(read)),
+        ("gold", "fact_sales"): lambda read: build_fact_sales(
+            read("silver", "crm_sales_details"), read("gold", "dim_products"), read("gold", "dim_customers")
+        ),
+        ("report", "report_customers"): lambda read: customer_report(published_star(read, warehouse.root), as_of),
+        ("report", "report_products"): lambda read: product_report(published_star(read, warehouse.root), as_of),
+    }
+
+
 def _publish_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str, as_of: dt.date, load_ts: dt.datetime) -> None:
     _, staged = stage_delivery(warehouse, lines, run_id)
     accepted = staged.filter(F.col("reason").isNull()).groupBy("target_table").count()
@@ -92,18 +106,12 @@ def _publish_delivery(warehouse: Warehouse, lines: DataFrame, run_id: str, as_of
         ("silver", "erp_cust_az12"): lambda read: cleanse_demographics(read("bronze", "erp_cust_az12"), as_of, load_ts),
         ("silver", "erp_loc_a101"): lambda read: cleanse_locations(delivered["erp_loc_a101"], load_ts),
         ("silver", CATEGORIES): lambda read: copy_categories(read("bronze", CATEGORIES), load_ts),
-        ("gold", "dim_customers"): lambda read: build_dim_customers(published_silver(read)),
-        ("gold", "dim_products"): lambda read: build_dim_products(published_silver(read)),
-        ("gold", "fact_sales"): lambda read: build_fact_sales(
-            read("silver", "crm_sales_details"), read("gold", "dim_products"), read("gold", "dim_customers")
-        ),
-        ("report", "report_customers"): lambda read: customer_report(published_star(read, warehouse.root), as_of),
-        ("report", "report_products"): lambda read: product_report(published_star(read, warehouse.root), as_of),
         ("quarantine", "rejected_lines"): lambda read: quarantined_lines(staged),
         ("delivery", "accepted_lines"): lambda read: warehouse.spark.createDataFrame(
             [(table, arrived.get(table, 0)) for table in RAW_TABLES], "table_name string, rows_delivered bigint"
         ),
     }
+    tables |= star_tables(warehouse, as_of)
     extended |= {("silver", "crm_sales_details"), ("silver", "erp_loc_a101")}
     warehouse.run_together(tables, run_id, extended)
 
