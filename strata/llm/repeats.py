@@ -13,6 +13,8 @@ them and nothing is left to do. Only where they differ are single positions comp
 Texts are dealt into blocks. A block sends its entries, packed and with copies merged, to
 the buckets and gets one code for each entry back; both sides sort alike, so codes need no
 keys. Whatever is repeated within a block is thus counted once, however often it occurs.
+Texts and entries are compressed before they are shuffled, since together they are several
+times the input.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ SEED = 24
 #: Bytes kept of each key. Equal strings must agree in two keys.
 KEY_BYTES = 6
 KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
+CODEC = "zstd"
 #: Stands for a missing id.
 LAST_ID = np.iinfo(np.int64).max
 #: Bytes of text handled at a time.
@@ -40,6 +43,29 @@ SLICE = 1 << 16
 REPEATED, OWNED, MIXED = 1, 0, 2
 
 _MESSAGE = "block long, bucket long, level int, entries int, data binary"
+_PACKED = "block long, data binary"
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each batch as one compressed value for each block."""
+    options = pa.ipc.IpcWriteOptions(compression=CODEC)
+    for batch in batches:
+        rows = pa.table({"block": batch.column("block"), "doc_id": batch.column("doc_id"), "text": batch.column("text")})
+        block = rows.column("block").to_numpy()
+        order = np.argsort(block, kind="stable")
+        packed = []
+        for at in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if order.size else []:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+                stream.write_table(rows.take(pa.array(at)).combine_chunks())
+            packed.append((int(block[at[0]]), sink.getvalue().to_pybytes()))
+        numbers, data = zip(*packed) if packed else ((), ())
+        yield pa.record_batch({"block": pa.array(numbers, pa.int64()), "data": pa.array(data, pa.binary())})
+
+
+def _unpack(packed: pa.Table) -> pa.Table:
+    """The rows of one block that :func:`_pack` packed."""
+    return pa.concat_tables(pa.ipc.open_stream(data.as_buffer()).read_all() for data in packed.column("data"))
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,12 +135,15 @@ class _Entries:
         return ((int(bucket[at[0]]), at) for at in np.split(order, cuts) if at.size)
 
     def messages(self, block: int, level: int, buckets: int) -> pa.Table:
-        """A row for each bucket: both keys, then the ids. Bytes of equal rank lie together, which compresses well."""
+        """A row for each bucket: the steps between the sorted first keys, the second keys, then the ids.
+
+        Bytes of equal rank lie together, which compresses well.
+        """
         rows = []
         for bucket, at in self.by_bucket(buckets):
-            columns = (self.key, KEY_BYTES), (self.whole, KEY_BYTES), (self.ids, 8)
-            data = b"".join(c[at].view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for c, size in columns)
-            rows.append((block, bucket, level, at.size, data))
+            columns = (np.diff(self.key[at], prepend=np.uint64(0)), KEY_BYTES), (self.whole[at], KEY_BYTES), (self.ids[at], 8)
+            data = b"".join(c.view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes() for c, size in columns)
+            rows.append((block, bucket, level, at.size, pa.compress(data, CODEC, asbytes=True)))
         return _messages(rows)
 
     def codes(self, answers: pa.Table, level: int, buckets: int) -> np.ndarray:
@@ -135,11 +164,12 @@ def _messages(rows: list[tuple]) -> pa.Table:
 
 def _unpacked(entries: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys and ids that :meth:`_Entries.messages` packed."""
-    ranks = np.frombuffer(data, np.uint8).reshape(-1, entries)
+    size = entries * (2 * KEY_BYTES + 8)
+    ranks = np.frombuffer(pa.decompress(data, size, CODEC), np.uint8).reshape(-1, entries)
     values = np.zeros((3, entries, 8), np.uint8)
     for value, part in zip(values, np.split(ranks, [KEY_BYTES, 2 * KEY_BYTES])):
         value[:, : len(part)] = part.T
-    return values[0].view(np.uint64)[:, 0], values[1].view(np.uint64)[:, 0], values[2].view(np.int64)[:, 0]
+    return np.cumsum(values[0].view(np.uint64)[:, 0]), values[1].view(np.uint64)[:, 0], values[2].view(np.int64)[:, 0]
 
 
 def _compare(rows: pa.Table) -> pa.Table:
@@ -158,7 +188,8 @@ def _compare(rows: pa.Table) -> pa.Table:
 class _Block:
     """The texts of one block with their stretches of positions."""
 
-    def __init__(self, rows: pa.Table, buckets: int):
+    def __init__(self, packed: pa.Table, buckets: int):
+        rows = _unpack(packed)
         self.buckets = buckets
         self.number = rows.column("block")[0].as_py()
         self.doc_ids = rows.column("doc_id")
@@ -208,7 +239,9 @@ class _Block:
         offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         stretch = np.repeat(stretch, sizes)
         string = self.strings[self.string[stretch] + offset]
-        return repeated, stretch, offset, _Entries(string & KEY_MASK, string >> np.uint64(16), self.ids[self.doc[stretch]])
+        # The second key holds only what the first leaves out, at the end by which entries are told apart.
+        rest = string >> np.uint64(48) << np.uint64(32)
+        return repeated, stretch, offset, _Entries(string & KEY_MASK, rest, self.ids[self.doc[stretch]])
 
     def removed(self, answers: pa.Table) -> list[np.ndarray]:
         """For each text, which of its bytes lie in a string that an earlier document has."""
@@ -250,7 +283,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     # A block sends a message to every bucket, so fewer, larger buckets keep messages few on large clusters.
     blocks, buckets = 2 * parts, max(1, parts // 2)
     block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-    dealt = docs.select(block, F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("block")
+    dealt = docs.select(block.cast("long").alias("block"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    dealt = dealt.mapInArrow(_pack, _PACKED).groupBy("block")
 
     def send(rows: pa.Table) -> pa.Table:
         own = _Block(rows, buckets)

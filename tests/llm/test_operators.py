@@ -125,6 +125,17 @@ def test_repeated_strings(docs, texts):
     assert {i: r.kept for i, r in _by_id(repeats.without_repeats(docs)).items()} == want
 
 
+def test_entries_of_repeats_are_sent_small():
+    """Random keys survive packing, at little more than the bytes that tell them apart."""
+    rng = np.random.default_rng(3)
+    key, whole = (rng.integers(0, 1 << 48, 20_000, np.uint64) for _ in range(2))
+    entries = repeats._Entries(key, whole, rng.integers(0, 1000, key.size))
+    [message] = entries.messages(0, 1, 1).to_pylist()
+    assert len(message["data"]) < 13 * key.size
+    for sent, own in zip(repeats._unpacked(message["entries"], message["data"]), (entries.key, entries.whole, entries.ids)):
+        assert (sent == own).all()
+
+
 def test_secrets_and_redaction(spark):
     # Credentials are made up for the test.
     key, copied = "AKIA" + "Q7ZX" * 4, "b1946ac92492d2347c6235b4d2611184"
