@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.silver import cleanse_sales
-from strata.session import scratch_path, shuffle_partitions
+from strata.session import scratch_path, spread
 from strata.sources.tables import read_raw
 
 PATTERNS = "products array<string>, customers bigint, next_rate double"
@@ -39,19 +39,22 @@ def purchase_patterns(purchases: DataFrame, least_share: float = 0.1) -> DataFra
     level = stored(level, "patterns-1")
     # Only frequent products can be part of a sequence.
     bought = stored(bought.join(level.select("product"), "product"), "frequent")
+    rows = bought.count()
     reached = bought.select(number(none), "customer", F.col("days")[0].alias("done"))
     result = spark.createDataFrame([], PATTERNS)
     length = 2
     while not level.isEmpty():
         ends = level.select(F.col("start").alias("end"), F.col("number").alias("new_end"), "product")
         begun = level.select(F.col("number").alias("start"), "end", "products", F.col("customers").alias("customers_before"))
-        tried = begun.join(ends, "end").withColumn("number", number("start"))
+        # Stored first, so that its size is known: the steps are many more and should stay where they are.
+        tried = stored(begun.join(ends, "end").withColumn("number", number("start")), f"tried-{length}")
         after = F.array_min(F.filter("days", lambda day: day > F.col("done"))).alias("done")
         # Few bytes become many steps here, so their size must not decide the number of tasks.
-        spread = reached.repartition(shuffle_partitions(spark), "customer", "number")
-        steps = spread.withColumnRenamed("number", "start").join(bought, "customer")
+        dealt = spread(reached, rows, "customer")
+        steps = dealt.withColumnRenamed("number", "start").join(bought, "customer")
         grown = steps.join(tried.select("start", "product", "number"), ["start", "product"]).select("number", "customer", after)
         grown = stored(grown.where("done IS NOT NULL"), f"grown-{length}")
+        rows = max(rows, grown.count())
         counts = grown.groupBy("number").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
         level = tried.join(counts, "number").select(
             "number",
@@ -72,8 +75,9 @@ def purchase_patterns(purchases: DataFrame, least_share: float = 0.1) -> DataFra
 def next_purchase_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product sequences that at least a tenth of the customers follow, and how often the last step follows."""
     known = read_raw(spark, source_dir, "crm_cust_info").select(F.col("cst_id").alias("customer")).distinct()
-    lines = cleanse_sales(read_raw(spark, source_dir, "crm_sales_details")).select(
+    sales = read_raw(spark, source_dir, "crm_sales_details")
+    lines = cleanse_sales(sales).select(
         F.col("sls_cust_id").alias("customer"), F.col("sls_prd_key").alias("product"), F.col("sls_order_dt").alias("day")
     )
     lines = lines.where("customer IS NOT NULL AND product IS NOT NULL AND day IS NOT NULL")
-    return purchase_patterns(lines.join(known, "customer", "left_semi"))
+    return purchase_patterns(spread(lines, sales.count(), "customer").join(known, "customer"))

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Rows that one task of :func:`spread` sorts or groups.
+TASK_ROWS = 500_000
 
 # Settings the jobs are designed for: adaptive execution re-plans joins, coalesces
 # small shuffle partitions and splits skewed ones at run time.
@@ -72,3 +75,12 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt by ``keys`` into tasks of at most about ``TASK_ROWS``.
+
+    Spark sizes tasks by the bytes that were shuffled. Rows of a few numbers compress so well that such a task can
+    need gigabytes to sort them. Join the result by inner joins: Spark moves semi and anti joins to before the dealing.
+    """
+    return df.repartition(max(shuffle_partitions(df.sparkSession), -(-rows // TASK_ROWS)), *keys)

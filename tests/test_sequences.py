@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from strata.plans.sequences import purchase_patterns
+from strata.session import TASK_ROWS, spread
 
 
 def _followed(days):
@@ -33,5 +34,10 @@ def test_patterns_equal_brute_force(spark, share):
     assert {tuple(r.products): (r.customers, r.next_rate) for r in got} == want and len(got) == len(want)
 
 
+def test_tasks_follow_the_number_of_rows(spark):
+    rows = spark.range(1000).withColumnRenamed("id", "customer")
+    assert spread(rows, 40 * TASK_ROWS + 1, "customer").rdd.getNumPartitions() == 41
+
+
 def test_no_purchases(spark):
     assert purchase_patterns(spark.createDataFrame([], "customer long, product string, day date")).count() == 0
