@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.plans.gold import silver_snapshot
 from strata.plans.settings import AS_OF
 from strata.plans.silver import SILVER_CTES_SQL
-from strata.session import scratch_path
+from strata.session import scratch_path, spread
 from strata.sources.tables import read_raw
 from strata.sources.warehouse import Reader, Warehouse
 
@@ -48,13 +48,15 @@ def add_days(warehouse: Warehouse, orders: DataFrame, run_id: str | None = None)
 
     def changes(read: Reader) -> DataFrame:
         new = spark.read.schema(CUSTOMER_DAYS).parquet(warehouse.version_path(*DAYS, run_id))
-        before = stored.join(new.select("customer").distinct(), "customer", "left_semi")
-        after = _pairs(before.unionByName(new)).withColumn("customers", F.lit(1))
+        rows = stored.count() + new.count()
+        before = spread(stored, rows, "customer").join(new.select("customer").distinct(), "customer")
+        after = _pairs(spread(before.unionByName(new), rows, "customer")).withColumn("customers", F.lit(1))
         parted = _pairs(before).withColumn("customers", F.lit(-1))
         pairs = after.unionByName(parted).groupBy("day", "previous_day")
         return pairs.agg(F.sum("customers").alias("customers")).where("customers <> 0")
 
-    new_days = {DAYS: lambda read: orders.join(stored, ["customer", "day"], "left_anti"), SUMMARY: changes}
+    known = spread(stored, stored.count(), "customer")
+    new_days = {DAYS: lambda read: orders.join(known, ["customer", "day"], "left_anti"), SUMMARY: changes}
     warehouse.run_together(new_days, run_id, extended=new_days)
 
 
@@ -96,7 +98,8 @@ def customers_in_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
     known = read_raw(spark, source_dir, "crm_cust_info").select(F.col("cst_id").alias("customer")).distinct()
     sales = silver_snapshot(spark, source_dir).crm_sales_details
     orders = sales.select(F.col("sls_cust_id").alias("customer"), F.col("sls_order_dt").alias("day"))
-    orders = orders.join(known, "customer", "left_semi")
+    orders = orders.where("customer IS NOT NULL AND day IS NOT NULL")
+    orders = spread(orders, sales.count(), "customer").join(known, "customer")
     warehouse = Warehouse(spark, scratch_path(spark, "periods"))
     last_year = F.col("day") >= AS_OF.replace(year=AS_OF.year - 1)
     add_days(warehouse, orders.where(~last_year))
