@@ -1,9 +1,9 @@
 """Customer and product reports: one row per entity with dated sales.
 
-Both reports aggregate the dated fact lines per surrogate key first (two exact
-distinct counts per group, which Spark expands and pre-aggregates on
-``(key, value)`` so a hot product or customer is spread over many tasks) and
-then attach the dimension's descriptive columns with a size-checked lookup.
+Both reports aggregate the dated fact lines per surrogate key first and then
+attach the dimension's descriptive columns with a size-checked lookup. The exact
+distinct counts drop repeats in tasks of a bounded number of lines, apart from the
+sums, so neither a large scan nor a hot product or customer fills a task's memory.
 Lines without a matching entity collapse into one row with NULL attributes.
 """
 
@@ -19,6 +19,7 @@ from strata.operators.keys import lookup_join
 from strata.plans.analytics import spending_segment
 from strata.plans.gold import Star, star_schema, star_sql
 from strata.plans.settings import AS_OF
+from strata.session import spread
 
 # Age groups by completed calendar years: (upper bound exclusive, label); unknown ages
 # fall to the last label.
@@ -37,6 +38,23 @@ def _dated(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("order_date").isNotNull())
 
 
+def _per_key(lines: DataFrame, key: str, distinct: dict[str, tuple[str, str]], measures: list[Column]) -> DataFrame:
+    """``measures`` of each ``key`` (as ``_fact_key``), and how many different values of some columns it has.
+
+    ``distinct`` names a count's column and the one by which its lines are dealt to tasks. Lines that are equal in the
+    key and the column must meet, so it is either of the two.
+    """
+    rows = lines.count()
+    found = lines.groupBy(F.col(key).alias("_fact_key")).agg(*measures)
+    total = [F.max(name).alias(name) for name in found.columns[1:]]
+    for name, (column, dealt_by) in distinct.items():
+        pairs = lines.where(F.col(column).isNotNull()).select(key, column)
+        counts = spread(pairs, rows, dealt_by).distinct().groupBy(F.col(key).alias("_fact_key")).agg(F.count("*").alias(name))
+        found = found.unionByName(counts, allowMissingColumns=True)
+        total.append(F.coalesce(F.sum(name), F.lit(0)).alias(name))
+    return found.groupBy("_fact_key").agg(*total)
+
+
 def customer_report(star: Star, as_of: dt.date = AS_OF, unknown_age_group: str | None = AGE_TOP_GROUP) -> DataFrame:
     """Per customer with dated sales: value, recency, lifespan, age group and segment.
 
@@ -109,18 +127,17 @@ def _ratio_sums(part: str, by: str) -> tuple[list[Column], Column]:
 
 
 def product_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
-    dated = _dated(star.sales)
     # Exact mean of sales/quantity: sum fixed-point ratios as integers, round once at the end.
     ratio_sums, ratio_total = _ratio_sums("sales_amount", "quantity")
-    per_key = dated.groupBy(F.col("product_key").alias("_fact_key")).agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    measures = [
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
         *ratio_sums,
-    )
+    ]
+    distinct = {"total_orders": ("order_number", "order_number"), "total_customers": ("customer_key", "customer_key")}
+    per_key = _per_key(_dated(star.sales), "product_key", distinct, measures)
     attrs = star.products.select(
         F.col("product_key").alias("_dim_key"), "product_key", "product_number", "product_name", "category",
         "subcategory", "cost",
