@@ -38,21 +38,17 @@ def _dated(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("order_date").isNotNull())
 
 
-def _per_key(lines: DataFrame, key: str, distinct: dict[str, tuple[str, str]], measures: list[Column]) -> DataFrame:
-    """``measures`` of each ``key`` (as ``_fact_key``), and how many different values of some columns it has.
+def _with_counts(lines: DataFrame, key: str, distinct: dict[str, tuple[str, str]]) -> DataFrame:
+    """``lines`` and, for each different value that a ``key`` has in some columns, a row with the key and a 1 to sum up.
 
-    ``distinct`` names a count's column and the one by which its lines are dealt to tasks. Lines that are equal in the
-    key and the column must meet, so it is either of the two.
+    ``distinct`` names the column of the ones, that of the values, and the one by which lines are dealt to tasks. Lines
+    that are equal in the key and the value must meet, so it is either of the two.
     """
-    rows = lines.count()
-    found = lines.groupBy(F.col(key).alias("_fact_key")).agg(*measures)
-    total = [F.max(name).alias(name) for name in found.columns[1:]]
+    rows, found = lines.count(), lines
     for name, (column, dealt_by) in distinct.items():
-        pairs = lines.where(F.col(column).isNotNull()).select(key, column)
-        counts = spread(pairs, rows, dealt_by).distinct().groupBy(F.col(key).alias("_fact_key")).agg(F.count("*").alias(name))
-        found = found.unionByName(counts, allowMissingColumns=True)
-        total.append(F.coalesce(F.sum(name), F.lit(0)).alias(name))
-    return found.groupBy("_fact_key").agg(*total)
+        pairs = spread(lines.where(F.col(column).isNotNull()).select(key, column), rows, dealt_by).distinct()
+        found = found.unionByName(pairs.select(key, F.lit(1).alias(name)), allowMissingColumns=True)
+    return found
 
 
 def customer_report(star: Star, as_of: dt.date = AS_OF, unknown_age_group: str | None = AGE_TOP_GROUP) -> DataFrame:
@@ -62,11 +58,13 @@ def customer_report(star: Star, as_of: dt.date = AS_OF, unknown_age_group: str |
     the warehouse has always reported; pass ``unknown_age_group`` to label them
     separately (``None`` leaves the group NULL).
     """
-    per_key = _dated(star.sales).groupBy(F.col("customer_key").alias("_fact_key")).agg(
-        F.count_distinct("order_number").alias("total_orders"),
+    distinct = {"total_orders": ("order_number", "order_number"), "total_products": ("product_key", "customer_key")}
+    counted = _with_counts(_dated(star.sales), "customer_key", distinct)
+    per_key = counted.groupBy(F.col("customer_key").alias("_fact_key")).agg(
+        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
+        F.coalesce(F.sum("total_products"), F.lit(0)).alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -129,15 +127,17 @@ def _ratio_sums(part: str, by: str) -> tuple[list[Column], Column]:
 def product_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
     # Exact mean of sales/quantity: sum fixed-point ratios as integers, round once at the end.
     ratio_sums, ratio_total = _ratio_sums("sales_amount", "quantity")
-    measures = [
+    distinct = {"total_orders": ("order_number", "order_number"), "total_customers": ("customer_key", "customer_key")}
+    counted = _with_counts(_dated(star.sales), "product_key", distinct)
+    per_key = counted.groupBy(F.col("product_key").alias("_fact_key")).agg(
+        F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.coalesce(F.sum("total_customers"), F.lit(0)).alias("total_customers"),
         F.min("order_date").alias("first_sale_date"),
         F.max("order_date").alias("last_sale_date"),
         *ratio_sums,
-    ]
-    distinct = {"total_orders": ("order_number", "order_number"), "total_customers": ("customer_key", "customer_key")}
-    per_key = _per_key(_dated(star.sales), "product_key", distinct, measures)
+    )
     attrs = star.products.select(
         F.col("product_key").alias("_dim_key"), "product_key", "product_number", "product_name", "category",
         "subcategory", "cost",
