@@ -89,13 +89,14 @@ def int_to_date(c: Column | str, strict: bool = False) -> Column:
     c = as_col(c)
     eight_digits = c.between(10_000_000, 99_999_999)
     year, month, day = _div(c, F.lit(10_000)), _div(c, F.lit(100)) % 100, c % 100
-    parts = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
-                                     F.lit(0), F.lit(0), F.lit(0))
-    parsed = F.when(eight_digits, F.to_date(parts))
+    date = lambda d: F.make_date(year.cast("int"), month.cast("int"), d.cast("int"))
+    # make_date() fails on impossible dates, so only days that some month lacks need a look at theirs.
+    parsed = F.when(eight_digits & month.between(1, 12), F.when(day.between(1, 28), date(day)).when(
+        day.between(29, 31), F.when(day <= F.dayofmonth(F.last_day(date(F.lit(1)))), date(day))))
     if not strict:
         return parsed
     impossible = F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), c.cast("string"))).cast("date")
-    return F.when(eight_digits & parts.isNull(), impossible).otherwise(parsed)
+    return F.when(eight_digits & parsed.isNull(), impossible).otherwise(parsed)
 
 
 def round_half_away_div(num: Column, den: Column) -> Column:

@@ -37,6 +37,20 @@ def test_int_to_date_rejects_zero_short_and_impossible_values(spark):
     assert got == [dt.date(2023, 2, 28), None, None, None, None, None, dt.date(9999, 12, 31), dt.date(2024, 2, 29)]
 
 
+def test_int_to_date_knows_the_last_day_of_every_month(spark):
+    months = [year * 100 + month for year in (1900, 2000, 2023, 2024) for month in range(14)]
+    values = [month * 100 + day for month in months for day in (0, 1, 28, 29, 30, 31, 32)]
+
+    def date(value):
+        try:
+            return dt.date(value // 10000, value // 100 % 100, value % 100)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    assert {r.v: r.d for r in df.select("v", int_to_date("v").alias("d")).collect()} == {v: date(v) for v in values}
+
+
 def test_percent_text_is_exact_and_drops_trailing_zeros(spark):
     df = spark.createDataFrame([(4, 8), (3, 8), (1, 8), (1, 3), (2, 3), (0, 5), (5, 0), (None, 5), (-1, 8)],
                                "p long, w long")
