@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from strata.plans.delivery import apply_delivery, refreshed_warehouse
 from strata.plans.settings import AS_OF, LOAD_TS
-from strata.plans.versions import COMPARED, compare_versions, row_changes
+from strata.plans.versions import COMPARED, compare_versions, fact_changes, row_changes
+from strata.schemas import SOURCE_LINES
 from strata.sources.tables import read_source_lines
+from tests.rawdata import CLEAN, write_source
 
 
 def test_repeated_and_null_rows_count(spark):
@@ -45,3 +48,21 @@ def test_changes_of_a_delivery(spark, data_dir):
     assert found["silver", "crm_sales_details"][2] > 0 and found["silver", "crm_cust_info"][4] > 0
     unchanged = compare_versions(warehouse, after, after).collect()
     assert all(r.rows_added == r.rows_removed == r.records_changed == 0 for r in unchanged)
+
+
+def test_stored_lines_are_compared_only_where_their_customer_is_new(spark, scratch):
+    # Made up: a line whose customer comes with a later delivery.
+    line = ("SO3", "RF4810K52", 11002, 20240105, 20240110, 20240115, 100, 1, 100)
+    tables = CLEAN | {"crm_sales_details": [*CLEAN["crm_sales_details"], line]}
+    warehouse = refreshed_warehouse(spark, write_source(spark, f"{scratch}/source", tables))
+    before = warehouse.committed()
+    texts = ["cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date",
+             "11002,CU0000011002,Cy,Oz,S,F,2024-03-01"]
+    lines = [("crm/cust_info_1.csv", dt.datetime(2024, 3, 2), number, text) for number, text in enumerate(texts, 1)]
+    apply_delivery(warehouse, spark.createDataFrame(lines, SOURCE_LINES), AS_OF, LOAD_TS)
+    after = warehouse.committed()
+    found = {r.table_name: tuple(r)[2:] for r in compare_versions(warehouse, before, after, "compare").collect()}
+    assert found["fact_sales"] == (3, 3, 1, 1, 1) and found["crm_sales_details"] == (3, 3, 0, 0, 0)
+    changes = fact_changes(warehouse, before, after, warehouse.snapshot("compare"))
+    assert {(r.order_number, r.customer_id, r.copies) for r in changes.collect()} == {("SO3", None, -1), ("SO3", 11002, 1)}
+    assert not [file for file in changes.inputFiles() if "/gold/fact_sales/" in file]
