@@ -24,7 +24,7 @@ from strata.plans.gold import (
 from strata.plans.loads import accepted_rows, accepted_rows_sql, quarantined_lines, refresh_warehouse, stage_delivery
 from strata.plans.merges import merge_customers, new_versions
 from strata.plans.quality import run_checks
-from strata.plans.reports import customer_report, product_report
+from strata.plans.reports import customer_report, product_report, store_counts
 from strata.plans.settings import AS_OF, LOAD_TS
 from strata.plans.silver import (
     cleanse_demographics,
@@ -71,14 +71,21 @@ def apply_delivery(
 
 def star_tables(warehouse: Warehouse, as_of: dt.date) -> dict[tuple[str, str], Callable[[Reader], DataFrame]]:
     """Builders of the star schema and the reports, for a run that wrote the silver tables before them."""
+    counts = scratch_path(warehouse.spark, "counts")
+    star = lambda read: published_star(read, warehouse.root)
     return {
         ("gold", "dim_customers"): lambda read: build_dim_customers(published_silver(read)),
         ("gold", "dim_products"): lambda read: build_dim_products(published_silver(read)),
         ("gold", "fact_sales"): lambda read: build_fact_sales(
             read("silver", "crm_sales_details"), read("gold", "dim_products"), read("gold", "dim_customers")
         ),
-        ("report", "report_customers"): lambda read: customer_report(published_star(read, warehouse.root), as_of),
-        ("report", "report_products"): lambda read: product_report(published_star(read, warehouse.root), as_of),
+        # The first report stores the counts that both need.
+        ("report", "report_customers"): lambda read: customer_report(
+            star(read), as_of, counts=store_counts(star(read), counts)
+        ),
+        ("report", "report_products"): lambda read: product_report(
+            star(read), as_of, warehouse.spark.read.parquet(counts)
+        ),
     }
 
 

@@ -22,7 +22,7 @@ from strata.plans.gold import (
     published_star,
     star_sql,
 )
-from strata.plans.reports import customer_report, product_report
+from strata.plans.reports import customer_report, product_report, store_counts
 from strata.plans.settings import AS_OF, LOAD_TS
 from strata.plans.silver import SilverTables
 from strata.schemas import FILE_PREFIX_TABLES, RAW_TABLES
@@ -132,9 +132,13 @@ def star_of_run(warehouse: Warehouse, run_id: str) -> Star:
 
 
 def refresh_reports(warehouse: Warehouse, star: Star, run_id: str, as_of: dt.date = AS_OF) -> list[TableWrite]:
+    done = warehouse.committed(run_id)
+    counts = None
+    if not all(("report", name) in done for name in REPORT_TABLES):
+        counts = store_counts(star, scratch_path(warehouse.spark, "counts"))
     builders = {
-        "report_customers": lambda: customer_report(star, as_of),
-        "report_products": lambda: product_report(star, as_of),
+        "report_customers": lambda: customer_report(star, as_of, counts=counts),
+        "report_products": lambda: product_report(star, as_of, counts),
     }
     return warehouse.run_step("report", builders, run_id)
 

@@ -51,15 +51,49 @@ def _with_counts(lines: DataFrame, key: str, distinct: dict[str, tuple[str, str]
     return found
 
 
-def customer_report(star: Star, as_of: dt.date = AS_OF, unknown_age_group: str | None = AGE_TOP_GROUP) -> DataFrame:
+def store_counts(star: Star, path: str) -> DataFrame:
+    """Write the distinct counts of both reports to ``path``, so that they share the dealing of lines to tasks.
+
+    One row per customer (``of`` is ``customer_key``) and product (``product_key``): its ``key``, its orders, and how
+    many of the other it has dated sales with.
+    """
+    lines = _dated(star.sales).select("order_number", "customer_key", "product_key")
+    rows, keys = lines.count(), ("customer_key", "product_key")
+    each = lambda **more: F.inline(F.array(*[
+        F.struct(F.lit(key).alias("of"), F.col(key).alias("key"), *[value(key).alias(name) for name, value in more.items()])
+        for key in keys
+    ]))
+    orders = spread(lines.where(F.col("order_number").isNotNull()), rows, "order_number")
+    orders = orders.select("order_number", each()).distinct().select("of", "key", F.lit(1).alias("orders"), F.lit(0).alias("others"))
+    other = lambda key: F.col(keys[1 - keys.index(key)]).isNotNull().cast("int")
+    pairs = spread(lines.select(*keys), rows, "customer_key").distinct().select(each(orders=lambda key: F.lit(0), others=other))
+    counts = orders.unionByName(pairs).groupBy("of", "key").agg(F.sum("orders").alias("orders"), F.sum("others").alias("others"))
+    counts.write.mode("overwrite").parquet(path)
+    return star.sales.sparkSession.read.parquet(path)
+
+
+def _with_stored_counts(lines: DataFrame, key: str, counts: DataFrame, others: str) -> DataFrame:
+    """``lines`` and a row for each ``key`` with its stored counts, as :func:`_with_counts` adds them one by one."""
+    found = counts.where(F.col("of") == key).select(
+        F.col("key").alias(key), F.col("orders").alias("total_orders"), F.col("others").alias(others)
+    )
+    return lines.unionByName(found, allowMissingColumns=True)
+
+
+def customer_report(
+    star: Star, as_of: dt.date = AS_OF, unknown_age_group: str | None = AGE_TOP_GROUP, counts: DataFrame | None = None
+) -> DataFrame:
     """Per customer with dated sales: value, recency, lifespan, age group and segment.
 
     A customer without a birthdate falls in the oldest age group by default, as
     the warehouse has always reported; pass ``unknown_age_group`` to label them
-    separately (``None`` leaves the group NULL).
+    separately (``None`` leaves the group NULL). ``counts`` are those of :func:`store_counts`, if they are stored.
     """
-    distinct = {"total_orders": ("order_number", "order_number"), "total_products": ("product_key", "customer_key")}
-    counted = _with_counts(_dated(star.sales), "customer_key", distinct)
+    if counts is None:
+        distinct = {"total_orders": ("order_number", "order_number"), "total_products": ("product_key", "customer_key")}
+        counted = _with_counts(_dated(star.sales), "customer_key", distinct)
+    else:
+        counted = _with_stored_counts(_dated(star.sales), "customer_key", counts, "total_products")
     per_key = counted.groupBy(F.col("customer_key").alias("_fact_key")).agg(
         F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
@@ -124,11 +158,14 @@ def _ratio_sums(part: str, by: str) -> tuple[list[Column], Column]:
     return [*made, F.count_if(there).alias("_ratio_n")], total.cast("decimal(38,0)")
 
 
-def product_report(star: Star, as_of: dt.date = AS_OF) -> DataFrame:
+def product_report(star: Star, as_of: dt.date = AS_OF, counts: DataFrame | None = None) -> DataFrame:
     # Exact mean of sales/quantity: sum fixed-point ratios as integers, round once at the end.
     ratio_sums, ratio_total = _ratio_sums("sales_amount", "quantity")
-    distinct = {"total_orders": ("order_number", "order_number"), "total_customers": ("customer_key", "customer_key")}
-    counted = _with_counts(_dated(star.sales), "product_key", distinct)
+    if counts is None:
+        distinct = {"total_orders": ("order_number", "order_number"), "total_customers": ("customer_key", "customer_key")}
+        counted = _with_counts(_dated(star.sales), "product_key", distinct)
+    else:
+        counted = _with_stored_counts(_dated(star.sales), "product_key", counts, "total_customers")
     per_key = counted.groupBy(F.col("product_key").alias("_fact_key")).agg(
         F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),

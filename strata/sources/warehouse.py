@@ -141,7 +141,7 @@ class Warehouse:
         path = self.version_path(layer, table_name, run_id)
         started = time.monotonic()
         obs = Observation(f"{layer}.{table_name}.{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path, compression="zstd")
         return TableWrite(layer, table_name, run_id, (path,), int(obs.get["rows"]), "ok", None,
                           time.monotonic() - started)
 
