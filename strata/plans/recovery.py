@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.delivery import refreshed_warehouse, star_tables
+from strata.plans.gold import build_fact_sales
+from strata.plans.loads import GOLD_TABLES
 from strata.plans.settings import AS_OF, LOAD_TS
 from strata.plans.silver import SilverTables, cleanse_sales, silver_ctes_sql
 from strata.schemas import CRM_SALES_DELIVERIES, CRM_SALES_DETAILS
@@ -22,7 +24,8 @@ SALES = "crm_sales_details"
 
 def missed_lines(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
     """Delivered lines, as they came, of orders that ``sales`` lacks. Equal lines are copies and count as the first one."""
-    missed = deliveries.where("sls_ord_num IS NOT NULL").join(sales.select("sls_ord_num"), "sls_ord_num", "left_anti")
+    known = sales.select("sls_ord_num").distinct()
+    missed = deliveries.where("sls_ord_num IS NOT NULL").join(known, "sls_ord_num", "left_anti")
     lines = missed.groupBy(*LINE).agg(F.min(F.struct("delivered_at", "file_name", "line_no")).alias("first"))
     return lines.select(F.col("first.file_name").alias("source_file"), F.col("first.line_no").alias("source_line"), *LINE)
 
@@ -62,6 +65,15 @@ def recover_orders(
     extended = set(tables)
     others = [name for name in SilverTables.__dataclass_fields__ if name != SALES]
     star = star_tables(warehouse, as_of)
+    published, silver = warehouse.committed(), [("silver", name) for name in SilverTables.__dataclass_fields__]
+    gold = [("gold", name) for name in GOLD_TABLES]
+    if len({published[key].run_id if key in published else None for key in silver + gold}) == 1:
+        # The dimensions follow from the stored silver tables, so they and their keys stay: the fact grows by the new lines.
+        star |= {("gold", name): (lambda read, name=name: stored("gold", name).limit(0)) for name in GOLD_TABLES[:2]}
+        star["gold", "fact_sales"] = lambda read: build_fact_sales(
+            cleanse_sales(found(), load_ts), stored("gold", "dim_products"), stored("gold", "dim_customers")
+        )
+        extended |= set(gold)
     # The other silver tables stay as published.
     current = lambda read: lambda layer, name: stored(layer, name) if layer == "silver" and name in others else read(layer, name)
     tables |= {key: (lambda read, build=build: build(current(read))) for key, build in star.items()}
